@@ -53,19 +53,20 @@ def report_time(time_text: Column, ingest_ts: Column) -> Column:
     return F.when(plausible, t)
 
 
-def report_elements(reports: DataFrame) -> DataFrame:
+def report_elements(reports: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every element of every report, typed, with its defects spelled out.
 
     Null or empty ``data`` gives no row. ``reason`` is null for a valid
     sighting, else a comma list of ``bad_time``, ``bad_mac``, ``bad_rssi``.
+    ``carry`` names extra report columns to keep on each element.
     """
     base = reports.select(
-        "ingest_seq", "ingest_ts",
+        "ingest_seq", "ingest_ts", *carry,
         normalize_probe("mmac").alias("mmac"),
         report_time(F.col("time"), F.col("ingest_ts")).alias("ts"),
         F.posexplode("data").alias("pos", "el"))
     typed = base.select(
-        "ingest_seq", "ingest_ts", "mmac", "ts", "pos", "el",
+        "ingest_seq", "ingest_ts", *carry, "mmac", "ts", "pos", "el",
         normalize_mac(F.col("el.mac")).alias("mac"),
         int_text(F.col("el.rssi")).alias("rssi"),
         double_text(F.col("el.range")).alias("range_m"))
