@@ -102,7 +102,7 @@ def ingest_probe_reports(spark: SparkSession, folder: str) -> DataFrame:
         "ingest_seq", "pos", "el", "mmac", "mac", "ts", "rssi", "range_m", "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
         F.to_date("ts").alias("date"))
-    write_partitioned(staged, base, ["status", "date"])
+    write_partitioned(staged, base, ["status", "date"], cluster_by=["mmac", "ingest_seq"])
     stored = spark.read.parquet(base)
     quarantine = stored.where("status = 'quarantine'").select(
         "ingest_seq", "pos", F.col("el").alias("element"), "reason")
@@ -137,7 +137,7 @@ def footfall_flow(spark: SparkSession, folder: str) -> DataFrame:
     """
     ff = Footfall(spark, folder)
     path = work_path(spark, "user-visit")
-    write_partitioned(ff.flow.withColumn("date", F.to_date("time")), path, ["date"])
+    write_partitioned(ff.flow.withColumn("date", F.to_date("time")), path, ["date"], cluster_by=["shop_id", "mmac"])
     write_table(ff.rejects, f"{path}-rejects")
     return read_back(spark, path, flow_ops.FLOW_COLUMNS)
 
@@ -147,7 +147,7 @@ def visit_log(spark: SparkSession, folder: str) -> DataFrame:
     ff = Footfall(spark, folder)
     path = work_path(spark, "visit-log")
     log = visits.visit_log(ff.visits)
-    write_partitioned(log.withColumn("date", F.to_date("visit_start")), path, ["date"])
+    write_partitioned(log.withColumn("date", F.to_date("visit_start")), path, ["date"], cluster_by=["shop_id", "mac"])
     return read_back(spark, path, visits.VISIT_COLUMNS + ["visit_no"])
 
 

@@ -167,10 +167,10 @@ def append_flow_facts(spark: SparkSession, folder: str) -> DataFrame:
     visit_path = f"{flow_path}-visits"
     flow = ff.flow.withColumn("date", F.to_date("time"))
     log = ff.visits.select(*VISIT_COLUMNS).withColumn("date", F.to_date("visit_start"))
-    append_facts(flow, flow_path, ["date"])
-    append_facts(log, visit_path, ["date"])
+    append_facts(flow, flow_path, ["date"], cluster_by=["shop_id", "mmac"])
+    append_facts(log, visit_path, ["date"], cluster_by=["shop_id", "mac"])
     bounds = flow.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     days = bounds.select(F.explode(F.array("lo", "hi")).alias("date"))
     rerun = flow.join(F.broadcast(days), "date", "left_semi")
-    append_facts(rerun.select(*FLOW_COLUMNS, "date"), flow_path, ["date"])
+    append_facts(rerun.select(*FLOW_COLUMNS, "date"), flow_path, ["date"], cluster_by=["shop_id", "mmac"])
     return read_back(spark, flow_path, FLOW_COLUMNS)

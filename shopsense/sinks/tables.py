@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool = True,
+                      cluster_by: list[str] | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``.
 
     With ``replace_partitions`` only the partitions present in ``df`` are
     replaced (dynamic overwrite), so rerunning one day rewrites that day and
     leaves the others alone; the write is idempotent and safe to retry.
+
+    With ``cluster_by`` the rows are first range-partitioned on the
+    partition columns followed by these keys: every task writes a
+    contiguous slice, so each folder gets few, sorted files, and a large day
+    is still split across tasks by the extra keys instead of landing in one.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     (df.write.mode("overwrite" if replace_partitions else "append")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
 
 
-def append_facts(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def append_facts(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> None:
     """Append rows, partitioned; rerunning a partition's input replaces it."""
-    write_partitioned(df, path, partition_by, replace_partitions=True)
+    write_partitioned(df, path, partition_by, replace_partitions=True, cluster_by=cluster_by)
 
 
 def write_table(df: DataFrame, path: str) -> None:
