@@ -76,17 +76,17 @@ def nested_records(records: DataFrame) -> DataFrame:
     return records.groupBy("vid").agg(F.sort_array(F.collect_list(rec)).alias("records"))
 
 
-def most_common_item(records: DataFrame) -> DataFrame:
-    """A one-row frame: the item present for the most persons (ties: smaller code)."""
+def most_common_item(records: DataFrame) -> Column:
+    """The item present for the most persons (ties: smaller code), as a scalar subquery."""
     per = records.groupBy("table_id").agg(F.count_distinct("vid").alias("persons"))
-    return per.orderBy(F.desc("persons"), F.asc("table_id")).limit(1).select(F.col("table_id").alias("item"))
+    best = F.min_by("table_id", F.struct(-F.col("persons"), F.col("table_id")))
+    return per.select(best).scalar()
 
 
-def extract_item(nested: DataFrame, item: DataFrame) -> DataFrame:
-    """Per person, the first value of ``item`` (a one-row frame) in the sorted list, or null."""
-    joined = nested.withColumn("k", F.lit(0)).join(F.broadcast(item.withColumn("k", F.lit(0))), "k")
-    first = F.get(F.filter("records", lambda r: r["table_id"] == F.col("item")), 0)
-    return joined.select("vid", first["field_results"].alias("value"))
+def extract_item(nested: DataFrame, item: Column) -> DataFrame:
+    """Per person, the first value of ``item`` in the sorted list, or null."""
+    first = F.get(F.filter("records", lambda r: r["table_id"] == F.col("_item")), 0)
+    return nested.withColumn("_item", item).select("vid", first["field_results"].alias("value"))
 
 
 def chosen_values(records: DataFrame) -> DataFrame:

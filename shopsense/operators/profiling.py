@@ -54,8 +54,7 @@ def frequent_values(df: DataFrame, columns: list[str], support: float) -> DataFr
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("cell")).select("cell.*")
     counts = cells.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    total = df.agg(F.count("*").alias("total")).withColumn("k", F.lit(0))
-    out = counts.withColumn("k", F.lit(0)).join(F.broadcast(total), "k")
+    out = counts.withColumn("total", df.select(F.count("*")).scalar())
     return (out.where(F.col("rows") >= F.col("total") * support)
             .select("column_name", "value", "rows", (F.col("rows") / F.col("total")).alias("share")))
 

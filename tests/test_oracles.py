@@ -39,7 +39,6 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_root, name, scale):
-    folder = os.path.join(data_root, scale) if scale != "odd" else os.path.join(os.path.dirname(data_root), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, scale)
     ok, why = same_rows(JOBS[name](spark, folder), duckdb_result(folder, ORACLES[name]))
     assert ok, why
