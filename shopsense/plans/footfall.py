@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,8 +138,15 @@ def footfall_flow(spark: SparkSession, folder: str) -> DataFrame:
     """
     ff = Footfall(spark, folder)
     path = work_path(spark, "user-visit")
-    write_partitioned(ff.flow.withColumn("date", F.to_date("time")), path, ["date"], cluster_by=["shop_id", "mmac"])
-    write_table(ff.rejects, f"{path}-rejects")
+    # Flow counts, visits and rejects all start from the typed sightings:
+    # keep them (memory, spilling to disk) for the two writes, then release.
+    kept = ff.sightings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned(ff.flow.withColumn("date", F.to_date("time")), path, ["date"],
+                          cluster_by=["shop_id", "mmac"])
+        write_table(ff.rejects, f"{path}-rejects")
+    finally:
+        kept.unpersist()
     return read_back(spark, path, flow_ops.FLOW_COLUMNS)
 
 
