@@ -17,7 +17,7 @@ from shopsense.functions.cleaning import clean_cell, is_decimal
 NULL_SHARE_LIMIT = 0.9
 VALUE_SET_LIMIT = 30
 
-# Role rules. By ratio (as the original job executes): a number is 'enum' when
+# Role rules. By ratio: a number is 'enum' when
 # rows / distinct <= 1.1 and distinct > 10; text is 'nlp' when distinct > 10.
 RATIO_LIMIT = 1.1
 RATIO_MIN_DISTINCT = 10

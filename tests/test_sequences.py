@@ -14,7 +14,7 @@ def _orders(spark, rows):
                                        "o_sku_num int")
 
 
-def test_fixture_intervals_and_attribution(spark):
+def test_intervals_and_attribution_by_hand(spark):
     orders = _orders(spark, [(1, 9, 5, D(5), 1, 1), (2, 9, 5, D(10), 1, 1), (3, 9, 5, D(10), 1, 1),
                              (3, 9, 5, D(10), 1, 1)])
     actions = spark.createDataFrame([(9, 5, D(d), 1, 1) for d in (1, 5, 6, 10, 11)],
