@@ -10,7 +10,7 @@ from shopsense.operators.flow import FLOW_COLUMNS
 from shopsense.operators.history import decode_daily_store
 from shopsense.operators.visits import VISIT_COLUMNS
 from shopsense.plans.footfall import Footfall
-from shopsense.session import work_path
+from shopsense.session import checkpoint_root, work_path
 from shopsense.sinks.reports import export_report
 from shopsense.sinks.tables import append_facts, read_back
 
@@ -79,6 +79,7 @@ def shop_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """The visitor list of one owner's shops, ordered by stay."""
     ff = Footfall(spark, folder)
+    checkpoint_root(spark)
     return reports.visitor_report(ff.profiles, ff.table("shops"), REPORT_OWNER)
 
 
