@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsense.llm.decontamination import find_contamination
+from shopsense.llm.jaccard_join import join_similar
 from shopsense.llm.line_dedup import remove_repeated_lines
 from shopsense.llm.ppm import score_texts
+from shopsense.llm.source_mixing import mix_sources
 from shopsense.llm.substring_dedup import remove_repeated_passages
 from shopsense.sources.tables import read_table
 
@@ -36,3 +38,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability under a byte model of nine tenths of the documents."""
     return score_texts(read_table(spark, folder, "documents").withColumn("held_out", every("doc_id", 10)))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many others share four fifths of its runs of five words, and its class."""
+    return join_similar(read_table(spark, folder, "documents"), threshold=0.8, words=5)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words a mix takes that weighs sources 1, 2, 3 in turn."""
+    found = mix_sources(read_table(spark, folder, "documents"), weights=(1, 2, 3), max_epochs=3)
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source")
