@@ -69,7 +69,7 @@ class _Candidates:
             self.keys = [_whole(self.words, n, at) for n, at in zip(lengths, self.at, strict=True)]
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, chunk_bytes: int = lookups.CHUNK_BYTES) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, chunk_bytes: int = lookups.CHUNK_BYTES, carry: str | None = None) -> DataFrame:
     """One row per document of ``documents(doc_id, text)``: words, words hit, and the items they are from.
 
     Texts of both sides are lower-cased (A-Z) and cut into runs of letters, digits and characters beyond
@@ -80,13 +80,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A null or wordless text has no words and no hits; such an item is never found. Items with the same
     id count once. Words of an item with a null id are hit, but the item is not listed. An empty
-    benchmark leaves every document clean. Other columns are ignored.
+    benchmark leaves every document clean. The column ``carry`` is returned as it is, others are ignored.
     """
     items = benchmark.select(F.coalesce("item_id", F.lit(NO_ITEM + 1)).alias("item_id"), "text")
     short = items.mapInArrow(_short_lengths(window), "length int").distinct()
     lengths = [window, *sorted(r.length for r in short.collect())]  # at most window - 1 numbers
     chunks = lookups.chunk_count(documents, "text", chunk_bytes)
-    parts = lookups.in_chunks(documents.select("doc_id", "text"), chunks, "doc_id", "text")
+    rows = lookups.carrying(documents, carry)
+    parts = lookups.in_chunks(rows, chunks, "doc_id", "text")
     of_items = items.mapInArrow(_item_questions(lengths, chunks), lookups.QUESTIONS)
 
     marks = parts.groupBy("chunk").applyInArrow(_mark_questions(lengths, chunks), lookups.QUESTIONS)
@@ -94,7 +95,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     windows = parts.groupBy("chunk").cogroup(common.groupBy("chunk")).applyInArrow(_window_questions(lengths, chunks), lookups.QUESTIONS)
     found = lookups.answered(windows.unionByName(of_items.where("round = 1")), {1: (np.int64, _items)}).where("chunk >= 0")
     told = common.unionByName(found)
-    return parts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(_result(lengths), RESULT)
+    return parts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(_result(lengths), lookups.with_carried(RESULT, rows)).transform(lookups.named, carry)
 
 
 def _item_words(batch: pa.RecordBatch) -> Words:
@@ -174,6 +175,7 @@ def _result(lengths: list[int]):
         for i in np.flatnonzero(n_hit):
             texts[i] = _without(seen, gone, int(i))
         return pa.table({
+            lookups.CARRIED: table[lookups.CARRIED],
             "doc_id": table["doc_id"],
             "n_words": pa.array(words.counts),
             "n_hit": pa.array(n_hit),

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopsense.llm.blocks import blocks_of, in_blocks
 from shopsense.llm.components import components, roots, stored
 from shopsense.llm.words import ALPHANUMERIC, mixed, slices, split_words, text_bytes, window_hashes
 
 VALUES, BAND = 64, 4
 STEP = 16
 TOLERANCE = 1e-6
-BLOCK = 1000  # texts on each side of a block
 _A, _B = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)), mixed(np.arange(1001, 1001 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -86,34 +86,6 @@ def likely_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple
     return a, b
 
 
-def in_blocks(members: DataFrame, group: str, node: str, rows_a_task: int = 2000) -> DataFrame:
-    """Rows of each group dealt so that every pair of them meets in exactly one block.
-
-    A group is cut into parts of about BLOCK rows, and each part meets each. ``side`` says which of
-    the two parts of its block a row belongs to: 0, 1, or 2 if the part meets itself.
-    """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64(node, F.lit(3)), "parts").cast("int")
-    dealt = (members.join(sizes, group).withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("side", F.when(F.col("part") == F.col("other"), 2).otherwise((F.col("part") > F.col("other")).cast("int")))
-             .withColumn("block", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))))
-    tasks = max(8, members.count() // rows_a_task)
-    return dealt.withColumn("task", F.pmod("block", F.lit(tasks))).drop("parts", "part", "other")
-
-
-def _blocks(table: pa.Table):
-    """The two sides of each block of a task, as row numbers; equal if the part meets itself."""
-    block, side = table["block"].to_numpy(), table["side"].to_numpy()
-    order = np.argsort(block, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-        own = rows[side[rows] == 2]
-        if len(own):
-            yield own, own
-        else:
-            yield rows[side[rows] == 0], rows[side[rows] == 1]
-
-
 def _values(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["values"].to_pylist()), np.uint32).reshape(-1, VALUES)
 
@@ -128,7 +100,7 @@ def _forest(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray
 def _likely_links(threshold: float):
     def links(table: pa.Table) -> pa.Table:
         nodes, values, found = table["copy"].to_numpy(), _values(table), []
-        for left, right in _blocks(table):
+        for left, right in blocks_of(table):
             a, b = likely_pairs(values[left], values[right], threshold)
             found.append((left[a], right[b]))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -142,7 +114,7 @@ def _exact_links(threshold: float):
         nodes, values, copies = table["copy"].to_numpy(), _values(table), table["copies"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["runs"]]
         size, weight, found = np.array([len(x) for x in sets]), np.zeros(len(nodes), np.int64), []
-        for left, right in _blocks(table):
+        for left, right in blocks_of(table):
             a, b = likely_pairs(values[left], values[right], threshold)
             a, b = left[a], right[b]
             keep = (nodes[a] != nodes[b]) & (np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b]))
@@ -210,7 +182,7 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, words: int = 5) -
     Two documents are linked when the Jaccard similarity of their sets of ``words`` consecutive lower-cased words
     is at least ``threshold``. ``n_links`` counts the other documents linked directly, copies included.
     ``class_id`` is the smallest id reachable by links. ``kept`` marks one row of each class: the one with
-    that id, or one of them if the id occurs again.
+    that id, or one of them if the id occurs again. ``copy`` is a hash of the text.
 
     A text of fewer words is one run. A text without words, or null, is linked with nothing. Null
     ids come last; a class of null ids alone has a null id. Other columns are ignored.
@@ -248,4 +220,5 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, words: int = 5) -
         F.when(alone, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         (alone | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))).alias("kept"),
+        "copy",
     )

@@ -108,7 +108,7 @@ def _least(keys: np.ndarray, notes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.minimum.reduceat(notes, first) if len(first) else notes
 
 
-def remove_repeated_lines(documents: DataFrame, near_words: int = 8, chunk_bytes: int = lookups.CHUNK_BYTES) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, near_words: int = 8, chunk_bytes: int = lookups.CHUNK_BYTES, carry: str | None = None) -> DataFrame:
     """One row per document of ``documents(doc_id, text)``: its lines, how many went, and what is left.
 
     Lines are compared by their lower-cased words, without punctuation. A line goes when the same line
@@ -118,10 +118,11 @@ def remove_repeated_lines(documents: DataFrame, near_words: int = 8, chunk_bytes
 
     Lines without words stay. A null text stays null and has no lines. A document with a null ``doc_id`` comes
     last; its lines go when another document has them, but not for a near line. Rows with the same
-    ``doc_id`` don't remove each other's lines. Other columns are ignored.
+    ``doc_id`` don't remove each other's lines. The column ``carry`` is returned as it is, others are ignored.
     """
     chunks = lookups.chunk_count(documents, "text", chunk_bytes)
-    parts = lookups.in_chunks(documents.select("doc_id", "text"), chunks, "doc_id", "text")
+    rows = lookups.carrying(documents, carry)
+    parts = lookups.in_chunks(rows, chunks, "doc_id", "text")
 
     def ask(table: pa.Table) -> pa.Table:
         lines, chunk = _Lines(table, near_words), table["chunk"][0].as_py()
@@ -163,9 +164,9 @@ def remove_repeated_lines(documents: DataFrame, near_words: int = 8, chunk_bytes
         for i in np.flatnonzero(removed):
             kept = [lines.data[lines.bounds[j] : lines.bounds[j + 1]].tobytes() for j in range(cuts[i], cuts[i + 1]) if not gone[j]]
             texts[i] = b"".join(kept).removesuffix(b"\n").decode()
-        return pa.table({"doc_id": table["doc_id"], "n_lines": pa.array(count(np.ones(len(gone), bool))), "n_removed": pa.array(removed), "n_near": pa.array(count(near)), "text": pa.array(texts, pa.string())})
+        return pa.table({lookups.CARRIED: table[lookups.CARRIED], "doc_id": table["doc_id"], "n_lines": pa.array(count(np.ones(len(gone), bool))), "n_removed": pa.array(removed), "n_near": pa.array(count(near)), "text": pa.array(texts, pa.string())})
 
     first = lookups.answered(parts.groupBy("chunk").applyInArrow(ask, lookups.QUESTIONS), {0: (np.int64, _earliest), 1: (np.uint64, _different)})
     near = parts.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(ask_near, lookups.QUESTIONS)
     told = first.unionByName(lookups.answered(near, {2: (np.int64, _earliest)}))
-    return parts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(remove, RESULT)
+    return parts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(remove, lookups.with_carried(RESULT, rows)).transform(lookups.named, carry)

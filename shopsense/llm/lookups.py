@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4_000_000
+CARRIED = "_carried"
 QUESTIONS = "round int, bucket int, chunk int, keys binary, notes binary"
 ANSWERS = "round int, bucket int, chunk int, answers binary"
 
@@ -30,6 +32,19 @@ def in_chunks(frame: DataFrame, chunks: int, *by: str) -> DataFrame:
     return frame.withColumn("chunk", F.pmod(F.xxhash64(*by), F.lit(chunks)).cast("int"))
 
 
+def carrying(frame: DataFrame, column: str | None) -> DataFrame:
+    """Id and text of each row, and one more column to be returned with the result."""
+    return frame.select("doc_id", "text", (F.col(column) if column else F.lit(0)).alias(CARRIED))
+
+
+def with_carried(schema: str, rows: DataFrame) -> StructType:
+    return StructType([rows.schema[CARRIED], *StructType.fromDDL(schema)])
+
+
+def named(result: DataFrame, column: str | None) -> DataFrame:
+    return result.withColumnRenamed(CARRIED, column) if column else result.drop(CARRIED)
+
+
 def packed(round_: int, chunk: int, keys: np.ndarray, notes: np.ndarray, buckets: int) -> pa.Table:
     """One question per bucket. Keys are distinct and sorted; buckets are ranges of them."""
     place = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from shopsense.llm import lookups
 from shopsense.llm.words import byte_values, split_words, text_bytes
 
-ORDER = 4
+ORDER = 5
 SYMBOLS = 257  # the bytes and the end of a text
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 5_000_000
 _BITS = 9
 _SPREAD = 0x9E3779B97F4A7C15
 _GATHER = pow(_SPREAD, -1, 1 << 64)

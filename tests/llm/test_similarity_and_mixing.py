@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shopsense.llm import jaccard_join
+from shopsense.llm import blocks
 from shopsense.llm.components import components
 from shopsense.llm.jaccard_join import join_similar
 from shopsense.llm.source_mixing import mix_sources
@@ -41,7 +41,7 @@ def similar_by_force(made, threshold=0.8, size=5):
 
 @pytest.mark.parametrize("block", [1000, 7])
 def test_similar_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(blocks, "BLOCK", block)
     made = rows(6)[:-1] + near_copies()
     found = join_similar(frame(spark, made)).collect()
     assert sorted((tuple(r)[:3] for r in found), key=key) == sorted(similar_by_force(made), key=key)
