@@ -19,7 +19,7 @@ from shopsense.llm.words import byte_values, split_words, text_bytes
 
 ORDER = 5
 SYMBOLS = 257  # the bytes and the end of a text
-CHUNK_BYTES = 5_000_000
+CHUNK_BYTES = 8_000_000
 _BITS = 9
 _SPREAD = 0x9E3779B97F4A7C15
 _GATHER = pow(_SPREAD, -1, 1 << 64)
@@ -150,7 +150,7 @@ def _by_last_symbol(table: pa.Table) -> pa.Table:
 def _scored(buckets: int):
     def scored(table: pa.Table) -> pa.Table:
         keys, counts = _summed(table)
-        return lookups.packed(1, table["chunk"][0].as_py(), keys, run_scores(keys * np.uint64(_GATHER), counts), buckets)
+        return lookups.packed(1, table["chunk"][0].as_py(), keys, run_scores(keys * np.uint64(_GATHER), counts).astype(np.float32), buckets)
 
     return scored
 
@@ -163,7 +163,7 @@ def _answers(asked: pa.Table, trie: pa.Table) -> pa.Table:
     else:
         keys = np.frombuffer(b"".join(trie["keys"].to_pylist()), np.uint64)
         order = np.argsort(keys)
-        keys, values = keys[order], np.frombuffer(b"".join(trie["notes"].to_pylist()), np.float64)[order]
+        keys, values = keys[order], np.frombuffer(b"".join(trie["notes"].to_pylist()), np.float32)[order]
     rows = [values[np.searchsorted(keys, np.frombuffer(x, np.uint64))].tobytes() for x in asked["keys"].to_pylist()]
     return asked.select(["round", "bucket", "chunk"]).append_column("answers", pa.array(rows, pa.binary()))
 
@@ -181,7 +181,7 @@ def _text_scores(table: pa.Table, told: pa.Table) -> pa.Table:
     if full.any():
         log_counts[full] = np.add.reduceat(logs, bounds[:-1][full])
     runs = np.sort(texts.runs * np.uint64(_SPREAD))
-    scores = lookups.known(runs, lookups.answers_of(told, 1, np.float64), texts.runs * np.uint64(_SPREAD))
+    scores = lookups.known(runs, lookups.answers_of(told, 1, np.float32), texts.runs * np.uint64(_SPREAD)).astype(np.float64)
     return pa.table({
         "doc_id": table["doc_id"],
         "held_out": table["held_out"],
