@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopsense.llm.blocks import blocks_of, in_blocks
 from shopsense.llm.components import components, roots, stored
-from shopsense.llm.words import ALPHANUMERIC, mixed, slices, split_words, text_bytes, window_hashes
+from shopsense.llm.words import ALPHANUMERIC, mixed, pieces, slices, split_words, text_bytes, window_hashes
 
 VALUES, BAND = 64, 4
 STEP = 16
@@ -147,7 +147,7 @@ def _common(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _signatures(size: int):
     def signatures(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             runs, bounds = shingles(batch["text"], size)
             values = minhashes(runs, bounds)
             full = np.diff(bounds) > 0
@@ -168,7 +168,7 @@ def _bands(values: np.ndarray) -> np.ndarray:
 
 def _sets(size: int):
     def sets(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             runs, bounds = shingles(batch["text"], size)
             own = [np.unique(runs[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_pydict({**{c: batch[c] for c in ("copy", "family", "copies", "values")}, "runs": pa.array(own, pa.binary())})

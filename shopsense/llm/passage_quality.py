@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsense.llm.words import SPACED, slices, split_words, text_bytes
+from shopsense.llm.words import SPACED, pieces, slices, split_words, text_bytes
 
 PASSAGE = 64  # words
 SAMPLE_DOCUMENTS = 6000  # labelled documents learnt from, at most about
@@ -107,7 +107,7 @@ class AttentionModel:
 
 
 def _described(batches):
-    for batch in batches:
+    for batch in pieces(batches):
         x, bounds = passages(batch["text"])
         rows = [x[a:b].astype(np.float32).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "x": pa.array(rows, pa.binary())})
@@ -136,7 +136,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
     rows = documents.drop("score")
 
     def score(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             yield batch.append_column("score", pa.array(model.predict(*passages(batch["text"])), pa.float64()))
 
     return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)

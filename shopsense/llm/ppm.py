@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsense.llm import lookups
-from shopsense.llm.words import byte_values, split_words, text_bytes
+from shopsense.llm.words import byte_values, slices, split_words, text_bytes
 
 ORDER = 5
 SYMBOLS = 257  # the bytes and the end of a text
@@ -32,6 +32,11 @@ RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte and text end with its context as one number, and where each text's numbers begin."""
+    parts = [_runs_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets)]
+    return np.concatenate(parts or [np.zeros(0, np.uint64)]), offsets[:-1] + np.arange(len(offsets) - 1)
+
+
+def _runs_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n = len(offsets) - 1
     symbols = np.zeros(len(data) + ORDER * (n + 1), np.uint64)
     text = np.repeat(np.arange(n), np.diff(offsets))
@@ -43,7 +48,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ends = offsets[1:] + ORDER * np.arange(n)
     for k in range(1, ORDER):
         keep[(ends + k)[ends + k < len(runs)]] = False
-    return runs[keep], offsets[:-1] + np.arange(n)
+    return runs[keep]
 
 
 class _Texts:

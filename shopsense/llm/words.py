@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -69,6 +69,13 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES):
         first = last
 
 
+def pieces(batches, column: str = "text", most: int = 2 * SLICE_BYTES):
+    """Arrow batches cut so that each holds about ``most`` bytes of text, to bound a task's memory."""
+    for batch in batches:
+        for first, last in slices(text_bytes(batch[column])[1], most):
+            yield batch.slice(first, last - first)
+
+
 @dataclass
 class Words:
     """Words of several texts, one after the other. Text i has words bounds[i] to bounds[i + 1]."""
