@@ -58,7 +58,7 @@ def tf_idf(term_rows: DataFrame, train_ids: DataFrame) -> DataFrame:
     n = train_rows.groupBy("table_id").agg(F.count("*").alias("n_docs"))
     df = (tf.join(train_ids, "vid", "left_semi")
           .groupBy("table_id", "term").agg(F.count("*").alias("df")))
-    out = tf.join(df, ["table_id", "term"], "left").join(F.broadcast(n), "table_id", "left")
+    out = tf.join(df, ["table_id", "term"], "left").join(n, "table_id", "left")
     idf = F.log((F.coalesce("n_docs", F.lit(0)) + 1.0) / (F.coalesce("df", F.lit(0)) + 1.0))
     return out.select("vid", "table_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("weight"))
 
@@ -145,8 +145,7 @@ def feature_pipeline(numeric: list[str], enums: list[str], texts: list[str],
         idx = [f"_idx_{i}" for i in enums]
         stages.append(StringIndexer(inputCols=[_col(i) for i in enums], outputCols=idx,
                                     handleInvalid="keep", stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=[f"_oh_{i}" for i in enums], dropLast=True,
-                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=[f"_oh_{i}" for i in enums], dropLast=True))
         blocks += [f"_oh_{i}" for i in enums]
     if numeric:
         blocks.append("_scaled")

@@ -60,11 +60,12 @@ def report_elements(reports: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     sighting, else a comma list of ``bad_time``, ``bad_mac``, ``bad_rssi``.
     ``carry`` names extra report columns to keep on each element.
     """
-    base = reports.select(
-        "ingest_seq", "ingest_ts", *carry,
+    # Time and address belong to the report: read them once, before its elements are taken apart.
+    timed = reports.select(
+        "ingest_seq", "ingest_ts", *carry, "data",
         normalize_probe("mmac").alias("mmac"),
-        report_time(F.col("time"), F.col("ingest_ts")).alias("ts"),
-        F.posexplode("data").alias("pos", "el"))
+        report_time(F.col("time"), F.col("ingest_ts")).alias("ts"))
+    base = timed.select("ingest_seq", "ingest_ts", *carry, "mmac", "ts", F.posexplode("data").alias("pos", "el"))
     typed = base.select(
         "ingest_seq", "ingest_ts", *carry, "mmac", "ts", "pos", "el",
         normalize_mac(F.col("el.mac")).alias("mac"),

@@ -43,7 +43,10 @@ def quality_profile(reports: DataFrame, elements: DataFrame, sites: DataFrame) -
                                                 F.count_if("null_range").alias("null_range")))
     known = broadcast_if_small(sites.select(normalize_probe("mmac").alias("mmac")).distinct()
                                .withColumn("registered", F.lit(True)))
-    out = per_report.join(per_element, ["mmac", "date"], "left").join(known, "mmac", "left")
+    # Reports without a probe address form a group of their own, so addresses match null-safe.
+    found = per_element.withColumnsRenamed({"mmac": "_mmac", "date": "_date"})
+    same = F.col("mmac").eqNullSafe(F.col("_mmac")) & (F.col("date") == F.col("_date"))
+    out = per_report.join(found, same, "left").join(known, "mmac", "left")
     return out.select("mmac", "date", "reports", "repeats", "no_data", "bad_time",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("bad_mac", "bad_rssi", "null_range")],
                       F.coalesce("registered", F.lit(False)).alias("registered"))

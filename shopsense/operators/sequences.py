@@ -49,9 +49,10 @@ def repurchase_intervals(orders: DataFrame) -> DataFrame:
 
 def repurchase_lists(intervals: DataFrame) -> DataFrame:
     """Each user and product's orders as one list sorted by (o_date, o_id)."""
-    item = F.struct(*[F.col(c) for c in ORDER_ITEM])
+    item = F.struct("o_date", "o_id", *[c for c in ORDER_ITEM if c not in ("o_date", "o_id")])
+    ordered = F.sort_array(F.collect_list(item))
     return (intervals.groupBy("user_id", "sku_id")
-            .agg(F.sort_array(F.collect_list(item)).alias("orders")))
+            .agg(F.transform(ordered, lambda o: F.struct(*[o[c].alias(c) for c in ORDER_ITEM])).alias("orders")))
 
 
 def action_lists(actions: DataFrame) -> DataFrame:

@@ -142,21 +142,22 @@ def footfall_flow(spark: SparkSession, folder: str) -> DataFrame:
     # keep them (memory, spilling to disk) for the two writes, then release.
     kept = ff.sightings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(ff.flow.withColumn("date", F.to_date("time")), path, ["date"],
+        facts = ff.flow.withColumn("date", F.to_date("time"))
+        write_partitioned(facts, path, ["date"],
                           cluster_by=["shop_id", "mmac"])
         write_table(ff.rejects, f"{path}-rejects")
     finally:
         kept.unpersist()
-    return read_back(spark, path, flow_ops.FLOW_COLUMNS)
+    return read_back(spark, path, flow_ops.FLOW_COLUMNS, facts.schema)
 
 
 def visit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The visit log, stored partitioned by the date of each visit's start."""
     ff = Footfall(spark, folder)
     path = work_path(spark, "visit-log")
-    log = visits.visit_log(ff.visits)
-    write_partitioned(log.withColumn("date", F.to_date("visit_start")), path, ["date"], cluster_by=["shop_id", "mac"])
-    return read_back(spark, path, visits.VISIT_COLUMNS + ["visit_no"])
+    log = visits.visit_log(ff.visits).withColumn("date", F.to_date("visit_start"))
+    write_partitioned(log, path, ["date"], cluster_by=["shop_id", "mac"])
+    return read_back(spark, path, visits.VISIT_COLUMNS + ["visit_no"], log.schema)
 
 
 def visit_cycles(spark: SparkSession, folder: str) -> DataFrame:

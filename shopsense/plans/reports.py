@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsense.operators import reports, traffic
@@ -136,6 +136,11 @@ OWNER_REPORT_HEADERS = {"shop_id": "Shop ID", "shop_name": "Shop name", "visitor
                         "visits": "Visits", "entry_rate": "Entry rate"}
 
 
+def rate_text(rate: str) -> Column:
+    """A rate with two decimals; empty where it is null, which ``format_string`` would spell out."""
+    return F.when(F.col(rate).isNotNull(), F.format_string("%.2f", F.round(rate, 2))).otherwise("")
+
+
 def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every owner's shop list with visitor figures, written as one CSV folder per owner."""
     ff = Footfall(spark, folder)
@@ -150,7 +155,7 @@ def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("shop_name", F.lit("")).alias("shop_name"),
         F.coalesce("visitors", F.lit(0)).cast("string").alias("visitors"),
         F.col("visits").cast("string").alias("visits"),
-        F.coalesce(F.format_string("%.2f", F.round("entry_rate", 2)), F.lit("")).alias("entry_rate"))
+        rate_text("entry_rate").alias("entry_rate"))
     path = work_path(spark, "owner-reports")
     export_report(text, OWNER_REPORT_HEADERS, path, partition_by=["owner"])
     return text

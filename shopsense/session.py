@@ -19,7 +19,7 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", app_name: str = "shopsense",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and
@@ -29,13 +29,14 @@ def build_session(master: str = "local[*]", app_name: str = "shopsense",
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", UTC)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool = True,
@@ -36,6 +37,10 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """Read a written table with its columns in the given order.
+
+    ``schema`` is that of the rows written; with it, a table without any rows can be read too.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(*columns)
