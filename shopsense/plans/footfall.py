@@ -195,3 +195,19 @@ def probe_device_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per probe and device heard: first and last time, appearances, brand, location, activity."""
     ff = Footfall(spark, folder)
     return visitors.probe_device_summary(ff.settled, ff.rules, ff.table("mac_vendors"))
+
+
+def probe_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings of unregistered probes per probe address and UTC day, to find probes that need registering."""
+    rejects = Footfall(spark, folder).rejects
+    return rejects.groupBy("mmac", F.to_date("ts").alias("date")).agg(F.count("*").alias("sightings"))
+
+
+def visit_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per shop by weekday (1 is Monday) and hour of start (1 to 24, UTC), for staffing; empty hours are zero."""
+    starts = Footfall(spark, folder).visits.groupBy(
+        "shop_id", (F.weekday("visit_start") + 1).alias("weekday"), (F.hour("visit_start") + 1).alias("hour")).agg(F.count("*").alias("visits"))
+    hours = (starts.select("shop_id").distinct()
+             .withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+             .withColumn("hour", F.explode(F.sequence(F.lit(1), F.lit(24)))))
+    return hours.join(starts, ["shop_id", "weekday", "hour"], "left").fillna(0, ["visits"])
