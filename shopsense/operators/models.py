@@ -36,17 +36,17 @@ def tune_gbt(data: DataFrame, label: str, iterations=ITERATIONS, depths=DEPTHS,
              train_share: float = TRAIN_SHARE, parallelism: int = 3) -> Tuned:
     """Pick the boosted-tree settings with the least validation RMSE.
 
-    ``data`` has ``features`` and ``label``; rows with a null label are left out.
-    The split is seeded, so the same seed gives the same row.
+    ``data`` has ``vid``, ``features`` and ``label``; rows with a null label are left out. Persons are
+    split by a hash of ``vid`` and the seed, so the split doesn't depend on how the rows are partitioned.
 
     Boosting here is deterministic (no row or feature subsampling), so the
     first k trees of a model grown to the largest iteration count are exactly
     the k-iteration model. One fit per depth therefore scores every iteration
     count, through ``evaluateEachIteration`` on the validation rows.
     """
-    rows = data.where(F.col(label).isNotNull()).select("features", label)
-    train, valid = rows.randomSplit([train_share, 1 - train_share], seed)
-    train, valid = train.cache(), valid.cache()
+    rows = data.where(F.col(label).isNotNull())
+    trains = F.pmod(F.xxhash64("vid", F.lit(seed)), F.lit(10_000)) < round(train_share * 10_000)
+    train, valid = (rows.where(side).select("features", label).cache() for side in (trains, ~trains))
     try:
         most = max(iterations)
 

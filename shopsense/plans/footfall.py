@@ -8,17 +8,19 @@ folder and return what they stored, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsense.operators import analysis, ingest, settings, visitors, visits
 from shopsense.operators import flow as flow_ops
-from shopsense.operators import ingest, settings, visitors, visits
-from shopsense.session import use_utc, work_path
-from shopsense.sinks.tables import read_back, write_partitioned, write_table
+from shopsense.session import table_path, use_utc, work_path
+from shopsense.sinks.tables import append_facts, read_back, write_partitioned, write_table
+from shopsense.sources.probe_reports import read_report_lines, read_stored_reports
 from shopsense.sources.tables import read_table
 
 
@@ -39,7 +41,7 @@ class Footfall:
 
     @cached_property
     def reports(self) -> DataFrame:
-        return self.table("probe_reports")
+        return read_stored_reports(self.spark, table_path(self.folder, "probe_reports"))
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -53,6 +55,15 @@ class Footfall:
     def sightings(self) -> DataFrame:
         return ingest.sightings_from_elements(self.elements)
 
+    def store_sightings(self) -> None:
+        """Write the typed sightings by date, once; every later stage reads them from there."""
+        if "attached" in self.__dict__:
+            raise RuntimeError("store the sightings before any stage that builds on them")
+        path = work_path(self.spark, "sightings")
+        rows = self.sightings.withColumn("date", F.to_date("ts"))
+        write_partitioned(rows, path, ["date"], cluster_by=["mmac", "ingest_seq"])
+        self.sightings = read_back(self.spark, path, rows.columns, rows.schema)
+
     @cached_property
     def rules(self) -> DataFrame:
         return settings.probe_rules(self.table("probe_sites"), self.table("probe_settings"), self.rules_default)
@@ -90,25 +101,44 @@ SETTLED_COLUMNS = ["ingest_seq", "mmac", "mac", "ts", "rssi", "range_m", "shop_i
                    "visit_time_split", "visit_cycle", "activity_degree", "kept", "in_shop"]
 
 
-def ingest_probe_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read raw reports, drop repeated deliveries, flatten to sightings, store them by date.
+def ingest_reports(spark: SparkSession, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop repeated deliveries, flatten reports to sightings and store them by date.
 
-    Invalid elements go to a quarantine table with the report's
-    ``ingest_seq`` and the reason. One pass writes both: the typed elements
-    are stored partitioned by status and date, so nothing is computed twice.
+    Returns the stored ``(sightings, quarantine)``. Invalid elements go to the quarantine table with
+    the report's ``ingest_seq``, probe and arrival, and the reason. One pass writes both: the typed
+    elements are stored partitioned by status and date, so nothing is computed twice.
     """
-    ff = Footfall(spark, folder)
+    use_utc(spark)
     base = work_path(spark, "ingest")
-    staged = ff.elements.select(
-        "ingest_seq", "pos", "el", "mmac", "mac", "ts", "rssi", "range_m", "reason",
+    staged = ingest.report_elements(ingest.first_deliveries(reports)).select(
+        "ingest_seq", "ingest_ts", "pos", "el", "mmac", "mac", "ts", "rssi", "range_m", "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
         F.to_date("ts").alias("date"))
     write_partitioned(staged, base, ["status", "date"], cluster_by=["mmac", "ingest_seq"])
-    stored = spark.read.parquet(base)
+    stored = spark.read.schema(staged.schema).parquet(base)
     quarantine = stored.where("status = 'quarantine'").select(
-        "ingest_seq", "pos", F.col("el").alias("element"), "reason")
+        "ingest_seq", "ingest_ts", "mmac", "pos", F.col("el").alias("element"), "reason")
     write_table(quarantine, f"{base}-quarantine")
-    return stored.where("status = 'valid'").select(*ingest.SIGHTING_COLUMNS)
+    kept = read_back(spark, f"{base}-quarantine", quarantine.columns, quarantine.schema)
+    return stored.where("status = 'valid'").select(*ingest.SIGHTING_COLUMNS), kept
+
+
+def ingest_probe_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sightings of the raw reports, stored by date beside a quarantine of unreadable elements."""
+    return ingest_reports(spark, Footfall(spark, folder).reports)[0]
+
+
+def ingest_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Typed sightings of a folder of one-line JSON reports; lines that can't be read are stored as they are."""
+    use_utc(spark)
+    reports, unreadable = read_report_lines(spark, path)
+    write_table(unreadable, work_path(spark, "unreadable-lines"))
+    return ingest_reports(spark, reports)[0]
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable report elements per probe, day of arrival and reason, from the stored quarantine."""
+    return analysis.quarantine_counts(ingest_reports(spark, Footfall(spark, folder).reports)[1])
 
 
 def sighting_settings(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,19 +168,51 @@ def footfall_flow(spark: SparkSession, folder: str) -> DataFrame:
     """
     ff = Footfall(spark, folder)
     path = work_path(spark, "user-visit")
-    # Flow counts, visits and rejects all start from the typed sightings:
-    # keep them (memory, spilling to disk) for the two writes, then release.
-    kept = ff.sightings.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        facts = ff.flow.withColumn("date", F.to_date("time"))
-        write_partitioned(facts, path, ["date"],
-                          cluster_by=["shop_id", "mmac"])
-        write_table(ff.rejects, f"{path}-rejects")
-    finally:
-        kept.unpersist()
+    ff.store_sightings()  # flow counts, visits and rejects all start from them
+    facts = ff.flow.withColumn("date", F.to_date("time"))
+    write_partitioned(facts, path, ["date"], cluster_by=["shop_id", "mmac"])
+    write_table(ff.rejects, f"{path}-rejects")
     return read_back(spark, path, flow_ops.FLOW_COLUMNS, facts.schema)
 
 
+def append_day(settled: DataFrame, numbered_visits: DataFrame, day: date, flow_path: str, visit_path: str) -> None:
+    """Write one UTC day of the flow facts and of the visit log, replacing what the tables hold of it.
+
+    Both inputs have a ``date`` (of the sighting, of the visit's start) to select by. Flow windows
+    never cross midnight, so a day needs no other day's sightings. One day is one folder, so the rows
+    are written as the last shuffle left them.
+    """
+    visits_of_day = numbered_visits.where(F.col("date") == F.lit(day))
+    flow = flow_ops.user_visit_facts(settled.where(F.col("date") == F.lit(day)), visits_of_day)
+    append_facts(flow.withColumn("date", F.to_date("time")), flow_path, ["date"])
+    append_facts(visits_of_day.select(*visits.VISIT_COLUMNS, "visit_no", "date"), visit_path, ["date"])
+
+
+def append_days(ff: Footfall, flow_path: str, visit_path: str, days: list[date] | None = None, at_once: int = 8) -> None:
+    """Append the given days (all that have sightings by default), several at a time.
+
+    Sightings and visits are stored by date first, so each day reads only its own folders. Visits are
+    numbered over a device's whole history, whatever order the days come in.
+    """
+    ff.store_sightings()
+    numbered = ff.numbered_visits.withColumn("date", F.to_date("visit_start"))
+    path = work_path(ff.spark, "numbered-visits")
+    write_partitioned(numbered, path, ["date"], cluster_by=["shop_id", "mac"])
+    numbered = read_back(ff.spark, path, numbered.columns, numbered.schema)
+    if days is None:
+        days = [r.date for r in ff.sightings.select("date").distinct().collect()]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda day: append_day(ff.settled, numbered, day, flow_path, visit_path), days))
+
+
+def append_flow_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow fact table after every day was appended to it and to the visit log, each on its own."""
+    ff = Footfall(spark, folder)
+    path = work_path(spark, "flow-facts")
+    append_days(ff, path, f"{path}-visits")
+    return read_back(spark, path, flow_ops.FLOW_COLUMNS, ff.flow.withColumn("date", F.to_date("time")).schema)
+
+
 def visit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The visit log, stored partitioned by the date of each visit's start."""
     ff = Footfall(spark, folder)
@@ -203,6 +265,16 @@ def probe_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.groupBy("mmac", F.to_date("ts").alias("date")).agg(F.count("*").alias("sightings"))
 
 
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and month of first visit, how many visitors come back in each later month."""
+    return analysis.visitor_retention(Footfall(spark, folder).visits)
+
+
+def entry_range_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Per probe, the devices that would count as having entered at each entry distance from 1 to 20 m."""
+    return analysis.entries_by_range(Footfall(spark, folder).settled)
+
+
 def visit_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per shop by weekday (1 is Monday) and hour of start (1 to 24, UTC), for staffing; empty hours are zero."""
     starts = Footfall(spark, folder).visits.groupBy(

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsense.operators import reports, traffic
+from shopsense.operators import analysis, reports, traffic
 from shopsense.operators.flow import FLOW_COLUMNS
 from shopsense.operators.history import decode_daily_store
-from shopsense.operators.visits import VISIT_COLUMNS
 from shopsense.plans.footfall import Footfall
 from shopsense.session import checkpoint_root, work_path
 from shopsense.sinks.reports import export_report
-from shopsense.sinks.tables import append_facts, read_back
 
 REPORT_OWNER = "owner_000"
 SCOPE_OWNERS = ["owner_000", "owner_001", "owner_007"]
@@ -161,22 +159,6 @@ def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return text
 
 
-def append_flow_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Append flow facts and visits day by day into date-partitioned tables.
-
-    Each run replaces the partitions of the days it carries, so a day can be
-    rerun at any time. Here all days are appended in one run, then the first
-    and last days are run again to show that reruns leave one copy.
-    """
-    ff = Footfall(spark, folder)
-    flow_path = work_path(spark, "flow-facts")
-    visit_path = f"{flow_path}-visits"
-    flow = ff.flow.withColumn("date", F.to_date("time"))
-    log = ff.visits.select(*VISIT_COLUMNS).withColumn("date", F.to_date("visit_start"))
-    append_facts(flow, flow_path, ["date"], cluster_by=["shop_id", "mmac"])
-    append_facts(log, visit_path, ["date"], cluster_by=["shop_id", "mac"])
-    bounds = flow.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = bounds.select(F.explode(F.array("lo", "hi")).alias("date"))
-    rerun = flow.join(F.broadcast(days), "date", "left_semi")
-    append_facts(rerun.select(*FLOW_COLUMNS, "date"), flow_path, ["date"], cluster_by=["shop_id", "mmac"])
-    return read_back(spark, flow_path, FLOW_COLUMNS)
+def shop_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every owner's shops ranked by entry rate, by mean stay and by number of visits."""
+    return analysis.shop_ranking(shop_scorecard(spark, folder), Footfall(spark, folder).table("shops"))

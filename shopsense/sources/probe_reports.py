@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SIGHTING_STRUCT = T.StructType([
@@ -43,10 +44,15 @@ def read_stored_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_REPORT).parquet(path)
 
 
-def read_report_json(spark: SparkSession, path: str, corrupt_column: str = "_corrupt") -> DataFrame:
-    """One-line JSON reports from a folder; unreadable lines keep their text in ``corrupt_column``."""
-    schema = T.StructType(list(REPORT_FIELDS.fields) + [T.StructField(corrupt_column, T.StringType())])
-    return (spark.read.schema(schema)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", corrupt_column)
-            .json(path))
+def read_report_lines(spark: SparkSession, path: str, stream: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Reports from a folder of text files with one JSON object a line, as a table or as a stream.
+
+    Returns ``(reports, unreadable)``: lines that aren't one JSON object are in the second frame, as
+    ``line``. Missing keys are null, unknown keys are ignored.
+    """
+    lines = (spark.readStream if stream else spark.read).text(path)
+    schema = T.StructType([*STORED_REPORT.fields, T.StructField("_corrupt", T.StringType())])
+    report = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    parsed = lines.select(F.col("value").alias("line"), report.alias("r"))
+    readable = F.trim("line").startswith("{") & F.col("r").isNotNull() & F.col("r._corrupt").isNull()
+    return parsed.where(readable).select(*[f"r.{c}" for c in STORED_REPORT.names]), parsed.where(~readable).select("line")
