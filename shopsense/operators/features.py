@@ -9,8 +9,6 @@ training persons only. The long-form functions state each block exactly;
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import (IDF, HashingTF, MinMaxScaler, OneHotEncoder, StringIndexer,
                                 VectorAssembler)
@@ -151,8 +149,3 @@ def feature_pipeline(numeric: list[str], enums: list[str], texts: list[str],
         blocks.append("_scaled")
     stages.append(VectorAssembler(inputCols=blocks, outputCol="features", handleInvalid="keep"))
     return Pipeline(stages=stages)
-
-
-def idf_of(n_docs: int, df: int) -> float:
-    """The smoothed inverse document frequency used above."""
-    return math.log((n_docs + 1.0) / (df + 1.0))

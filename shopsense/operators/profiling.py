@@ -1,4 +1,4 @@
-"""Table profiles: value counts, per-column summaries, frequent values, null shares."""
+"""Table profiles: value counts, per-column summaries, frequent values."""
 
 from __future__ import annotations
 
@@ -57,17 +57,3 @@ def frequent_values(df: DataFrame, columns: list[str], support: float) -> DataFr
     out = counts.withColumn("total", df.select(F.count("*")).scalar())
     return (out.where(F.col("rows") >= F.col("total") * support)
             .select("column_name", "value", "rows", (F.col("rows") / F.col("total")).alias("share")))
-
-
-def null_profile(df: DataFrame, columns: list[str], limit: float = 0.9) -> DataFrame:
-    """Per column: null count, null share and whether the share is above ``limit``.
-
-    One aggregate for all columns, then unpivoted to one row per column.
-    """
-    counts = df.agg(F.count("*").alias("_rows"),
-                    *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
-    stacked = counts.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("table_id"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(columns)
-    ])).alias("p")).select("p.table_id", "p.nulls", "_rows")
-    share = F.col("nulls") / F.col("_rows")
-    return stacked.select("table_id", "nulls", share.alias("share"), (share > limit).alias("dropped"))

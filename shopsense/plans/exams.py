@@ -46,17 +46,18 @@ class Exams:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return exams.pivot_wide(self.records, self.items)
+        """One row per person, one column per item.
 
-    @cached_property
-    def long_values(self) -> DataFrame:
-        """persons x items, null where missing or cleaned to empty (the wide table, unpivoted).
-
-        Checkpointed: profiling, roles and every feature fit read it, so the
+        Checkpointed: the stored text, profiling, roles and every feature fit read it, so the
         pivot runs once and later lineage starts from stored files.
         """
         checkpoint_root(self.spark)
-        return exams.wide_to_long(self.wide, self.items).checkpoint(eager=True)
+        return exams.pivot_wide(self.records, self.items).checkpoint(eager=True)
+
+    @cached_property
+    def long_values(self) -> DataFrame:
+        """persons x items, null where missing or cleaned to empty (the wide table, unpivoted)."""
+        return exams.wide_to_long(self.wide, self.items)
 
     @cached_property
     def candidates(self) -> DataFrame:
