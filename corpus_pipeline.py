@@ -39,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of similar ones, and one of repeated rows."""
-    kept = join_similar(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.lit(1).alias("_kept")).distinct()
+    kept = join_similar(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
     rows = docs.withColumn("_text", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
