@@ -1,6 +1,7 @@
 """Quality of documents by gated attention over their passages.
 
-Each passage is described by its characters and by how its words repeat, and encoded by one layer. A gate decides
+Each passage is described by its characters, by how its words repeat and by how much more often labelled documents of
+one kind have its words than those of the other, and encoded by one layer. A gate decides
 how much each passage counts, and the weighted passage gives the document's score. Only documents are labelled: the
 attention learns by itself which passages tell.
 """
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsense.llm.words import SPACED, pieces, slices, split_words, text_bytes
+from shopsense.llm.words import ALPHANUMERIC, SPACED, pieces, slices, split_words, text_bytes
 
 PASSAGE = 64  # words
 SAMPLE_DOCUMENTS = 6000  # labelled documents learnt from, at most about
@@ -20,13 +21,19 @@ STEPS = 400
 WIDTH = 12
 #: One class for each letter in either case, for digits, for bytes beyond ASCII and for 24 groups of other bytes; 60 for upper case besides.
 _CLASS = np.array([b - 97 if 97 <= b < 123 else b - 65 if 65 <= b < 91 else 26 if 48 <= b < 58 else 27 if b > 127 else 28 + b % 24 for b in range(256)])
-FEATURES = 58
+PLAIN = 58  # features that need no labels
+FEATURES = PLAIN + 3
+WORD_BITS = 18  # of a word's hash
+PRIOR = 2.0  # documents that count for each word besides those that have it
 
 
-def passages(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages, and where those of each text begin. An empty text has one of zeros."""
+def passages(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of all passages, where those of each text begin, and the words of each passage.
+
+    An empty text has one passage of zeros. A passage and a word's hash are one number, each pair once, in order.
+    """
     data, offsets = text_bytes(texts)
-    found, bounds = [], [0]
+    found, told, bounds = [], [], [0]
     for first, last in slices(offsets):
         part = data[offsets[first] : offsets[last]]
         words = split_words(part, offsets[first : last + 1] - offsets[first], SPACED)
@@ -39,7 +46,7 @@ def passages(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
         of_byte = np.repeat(of_word, size)
         at = np.arange(len(of_byte)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(words.starts, size)
         letters = part[at]
-        x = np.zeros((n, FEATURES))
+        x = np.zeros((n, PLAIN))
         x[:, :52] = np.bincount(of_byte * 52 + _CLASS[letters], minlength=n * 52).reshape(n, 52)
         x[:, 52] = np.bincount(of_byte, (letters >= 65) & (letters < 91), n)
         x[:, :53] /= np.maximum(1, np.bincount(of_byte, minlength=n))[:, None]
@@ -54,8 +61,31 @@ def passages(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
         x[:, 56] = np.bincount(of_word, size == 1, n) / count
         x[:, 57] = np.minimum(count / PASSAGE, 1)
         found.append(x)
+        plain = split_words(part, offsets[first : last + 1] - offsets[first], ALPHANUMERIC)
+        inside = of_word[np.searchsorted(words.starts, plain.starts, "right") - 1] + bounds[-1]
+        told.append(np.unique(inside << WORD_BITS | (plain.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)))
         bounds += (starts[1:] + bounds[-1]).tolist()
-    return (np.concatenate(found) if found else np.zeros((0, FEATURES))), np.array(bounds)
+    return (np.concatenate(found) if found else np.zeros((0, PLAIN))), np.array(bounds), np.concatenate(told) if told else np.zeros(0, np.int64)
+
+
+def word_odds(words: np.ndarray, document: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each hash, how much the odds of label 1 grow (as a logarithm) when a document has the word."""
+    pairs = np.unique(document[words >> WORD_BITS] << WORD_BITS | words & ((1 << WORD_BITS) - 1))
+    owner, word = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
+    share = (y.sum() + 1) / (len(y) + 2)
+    have, good = np.bincount(word, minlength=1 << WORD_BITS), np.bincount(word, y[owner], 1 << WORD_BITS)
+    return np.log((good + PRIOR * share) / share * (1 - share) / (have - good + PRIOR * (1 - share))).astype(np.float32)
+
+
+def evidence(odds: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
+    """The most that a word of each of n passages says for label 1 and against it, and the mean of all its words."""
+    found, passage = np.zeros((n, FEATURES - PLAIN)), words >> WORD_BITS
+    if len(words):
+        first = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+        says, at = odds[words & ((1 << WORD_BITS) - 1)], passage[first]
+        found[at, 0], found[at, 1] = np.maximum.reduceat(says, first), np.minimum.reduceat(says, first)
+        found[at, 2] = np.add.reduceat(says, first) / np.diff(np.append(first, len(words)))
+    return found
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -65,8 +95,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """Encoding, gated attention and score of bags of passages, learnt by gradient descent."""
 
-    def __init__(self, x: np.ndarray, bounds: np.ndarray, y: np.ndarray, seed: int = 3) -> None:
+    def __init__(self, x: np.ndarray, bounds: np.ndarray, words: np.ndarray, y: np.ndarray, seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
+        document = np.repeat(np.arange(len(y)), np.diff(bounds))
+        self.odds = word_odds(words, document, y)
+        says, half = np.zeros((len(x), FEATURES - PLAIN)), document % 2
+        for own in (0, 1):  # what words say is learnt from the other half, as a document's own label would tell it
+            others = word_odds(words[half[words >> WORD_BITS] != own], document, y)
+            says[half == own] = evidence(others, words, len(x))[half == own]
+        x = np.hstack([x, says])
         self.mean, self.scale = (x.mean(axis=0), x.std(axis=0) + 0.05) if len(x) else (np.zeros(FEATURES), np.ones(FEATURES))
         shapes = {"w": (FEATURES, WIDTH), "b": (WIDTH,), "v": (WIDTH, WIDTH), "u": (WIDTH, WIDTH), "a": (WIDTH,), "c": (WIDTH,), "d": (1,)}
         self.p = {k: rng.normal(0, 0.3 / np.sqrt(s[0]) if len(s) > 1 else 0.1, s) for k, s in shapes.items()}
@@ -101,16 +138,18 @@ class AttentionModel:
         to_h = (to_bag * weight[:, None] + to_t @ p["v"].T + to_g @ p["u"].T) * (1 - h**2)
         return {"w": z.T @ to_h, "b": to_h.sum(axis=0), "v": h.T @ to_t, "u": h.T @ to_g, "a": (t * g).T @ to_e, "c": bag.T @ error, "d": error.sum(keepdims=True)}
 
-    def predict(self, x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The chance of a good label for each document."""
-        return self._forward(x, bounds)[-1] if len(bounds) > 1 else np.zeros(0)
+    def predict(self, x: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each document."""
+        return self._forward(np.hstack([x, evidence(self.odds, words, len(x))]), bounds)[-1] if len(bounds) > 1 else np.zeros(0)
 
 
 def _described(batches):
     for batch in pieces(batches):
-        x, bounds = passages(batch["text"])
+        x, bounds, words = passages(batch["text"])
         rows = [x[a:b].astype(np.float32).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "x": pa.array(rows, pa.binary())})
+        cuts = np.searchsorted(words, bounds << WORD_BITS)
+        told = [(words[a:b] - (k << WORD_BITS)).tobytes() for a, b, k in zip(cuts[:-1], cuts[1:], bounds[:-1], strict=True)]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "x": pa.array(rows, pa.binary()), "words": pa.array(told, pa.binary())})
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> AttentionModel:
@@ -119,10 +158,12 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
     share = min(1.0, sample_documents / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # sample_documents rows
-    rows = rows.mapInArrow(_described, "doc_id long, label double, x binary").orderBy("doc_id", "x").limit(2 * sample_documents).toPandas()
-    bags = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["x"]]
-    x = np.concatenate(bags).astype(float) if bags else np.zeros((0, FEATURES))
-    return AttentionModel(x, np.append(0, np.cumsum([len(b) for b in bags], dtype=int)), rows["label"].to_numpy(float))
+    rows = rows.mapInArrow(_described, "doc_id long, label double, x binary, words binary").orderBy("doc_id", "x").limit(2 * sample_documents).toPandas()
+    bags = [np.frombuffer(x, np.float32).reshape(-1, PLAIN) for x in rows["x"]]
+    x = np.concatenate(bags).astype(float) if bags else np.zeros((0, PLAIN))
+    bounds = np.append(0, np.cumsum([len(b) for b in bags], dtype=int))
+    words = [np.frombuffer(w, np.int64) + (k << WORD_BITS) for w, k in zip(rows["words"], bounds[:-1].tolist(), strict=True)]
+    return AttentionModel(x, bounds, np.concatenate(words) if words else np.zeros(0, np.int64), rows["label"].to_numpy(float))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -132,7 +173,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
     repeated id counts with its largest label. A null or empty text is one empty passage. Without any
     labels the score carries no information. A column ``score`` of ``documents`` is replaced.
     """
-    model = train(documents, labels, sample_documents)
+    return add_score(documents, train(documents, labels, sample_documents))
+
+
+def add_score(documents: DataFrame, model: AttentionModel) -> DataFrame:
+    """Add ``score`` to each row of ``documents``: the chance of label 1 that a trained model gives its text."""
     rows = documents.drop("score")
 
     def score(batches):

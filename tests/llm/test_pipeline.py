@@ -1,5 +1,7 @@
 """The stages on documents with odd rows, one after the other."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -24,3 +26,16 @@ def test_no_documents(spark, data_root):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_toxic_documents_go(spark, tmp_path):
+    """Made-up documents of good quality; one word in some of them makes these toxic."""
+    rng = random.Random(4)
+    made = []
+    for i in range(500):
+        words = [rng.choice("rain falls on the old mill and river stones near many hills".split()) for _ in range(90)]
+        made.append((i, " ".join(words + ["scum"] * (i % 6 == 0))))
+    labels = [(i, 1, int(i % 6 == 0)) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, spark.createDataFrame(made, "doc_id long, text string"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect() if r.doc_id >= 400} == {i for i in range(400, 500) if i % 6}
