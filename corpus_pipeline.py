@@ -37,8 +37,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has. A document without lines left stays, empty."""
-    return _unpacked(remove_repeated_lines(_packed(docs), carry="row"), docs)
+    """Take out lines that earlier documents have, and documents that lose all their words by it.
+
+    A document that had no words stays as it is.
+    """
+    left = remove_repeated_lines(_packed(docs), carry="row")
+    return _unpacked(left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,3 +39,10 @@ def test_toxic_documents_go(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = corpus_pipeline.drop_low_quality(spark, spark.createDataFrame(made, "doc_id long, text string"), str(tmp_path))
     assert {r.doc_id for r in kept.collect() if r.doc_id >= 400} == {i for i in range(400, 500) if i % 6}
+
+
+def test_copies_leave_no_empty_documents(spark):
+    texts = ["a b c\nd e f", "a b c\nd e f", "", None, "--", "d e f\n--", "a b c\n日本", "own\nown"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: texts[0], 2: "", 3: None, 4: "--", 6: "日本", 7: "own"}
