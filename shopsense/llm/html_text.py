@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 LABELLED_PAGES = 800
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|title|select|textarea|iframe|object|button|head)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|iframe)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)(" + _ATTRIBUTES + ")>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_OMITTED = frozenset("button math object select svg".split())  # left out with all that is in them
+_OMITTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)(" + "|".join(sorted(_OMITTED)) + r")(?=[\s/>])" + _ATTRIBUTES + ">", re.DOTALL | re.IGNORECASE)
+_EDGE = re.compile(r"</?(?:a|" + "|".join(sorted(_BLOCKS)) + r")(?=[\s/>])", re.IGNORECASE)
 _CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr", ("table",)), "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table"))}
 #: Words in names of elements that are not content, and of those that are.
 ASIDE_WORDS = """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer form gdpr header
@@ -58,10 +61,31 @@ def name_sign(attributes: str) -> int:
     return min(signs, default=0)
 
 
+def _is_empty(tag: str, token: str) -> bool:
+    """Whether a start tag is all of its element: only drawings and formulas may close themselves."""
+    return tag in ("svg", "math") and token.endswith("/>")
+
+
+def omitted_ends(source: str) -> dict[int, int]:
+    """Where elements that are left out end, by where their start tags end; those never closed are missing."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in _OMITTED}
+    for token in _OMITTED_TAG.finditer(source):
+        if not token[2]:
+            continue
+        starts = opened[token[2].lower()]
+        if not token[1]:
+            if not _is_empty(token[2].lower(), token[0]):
+                starts.append(token.end())
+        elif starts:
+            ends[starts.pop()] = token.end()
+    return ends
+
+
 def parse(source: str) -> Page:
     """Elements and text blocks of a page; unclosed and stray tags are mended as browsers do."""
     page, stack, text, inside_link, end = Page(), [("root", 0)], [], 0, 0
-    node = 0
+    node, ends = 0, omitted_ends(source)
 
     def finish() -> None:
         block = " ".join(html.unescape("".join(text)).split())
@@ -86,7 +110,7 @@ def parse(source: str) -> Page:
                 break
         return 0
 
-    for token in _TOKEN.finditer(source):
+    while token := _TOKEN.search(source, end):
         if token.start() > end:
             piece = source[end : token.start()]
             text.append(piece)
@@ -99,6 +123,13 @@ def parse(source: str) -> Page:
             if depth := last((tag,)):
                 leave(depth)
             continue
+        if tag in _OMITTED:
+            if not _is_empty(tag, token[0]):  # one never closed ends where the next block or link begins or ends
+                edge = None if end in ends else _EDGE.search(source, end)
+                end = ends.get(end) or (edge.start() if edge else len(source))
+            continue
+        if tag == "head":  # has no text of its own: any text ends it, with or without an end tag
+            continue
         if tag in _BLOCKS:
             if depth := last(("p",), ("table", "td", "th")):
                 leave(depth)

@@ -14,6 +14,11 @@ LONG = "Rain fell on the hills all night and the river rose until it reached the
     (f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>A &amp;  B</h1><p>{LONG}<p><b>x</b>y<br>z&nbsp;!</article><footer>&copy; me</footer>", f"A & B\n\n{LONG}\n\nxy z !"),
     (f"<body><div class='cookie-notice'><p>{LONG}</p></div><div id=content><p>{LONG}</p><div class=ad>{LONG}</div><form>Name <input></form></div><section id='comments'><p>{LONG}</p></section>", LONG),
     (f"<main><p title='a > b'>{LONG}</p><script>if (a < b) '<p>no</p>'</script><!-- <p>no</p> --><table><tr><td>1<td>2</table></main><aside>{LONG}</aside>", f"{LONG}\n\n1\n\n2"),
+    (f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style><body><article><p>{LONG}</article>", LONG),
+    (f"<head><title>T</title><article><p>{LONG}</article>", LONG),
+    (f"<article><p>One <svg class=x /><math/>two</p><p>{LONG}</p></article>", f"One two\n\n{LONG}"),
+    (f"<article><p>One<button>Share<p>{LONG}</p><svg><path d=''><p>{LONG}</p><select><option>1</article>", f"One\n\n{LONG}\n\n{LONG}"),
+    (f"<article><p>One <button><div>Share</div></button><object><object>no</object>no</object>two</p><p>{LONG}</p></article>", f"One two\n\n{LONG}"),
 ])
 def test_pages(source, expected):
     assert main_text(source, trained_model()) == expected
