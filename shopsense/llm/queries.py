@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsense.llm.decontamination import find_contamination
+from shopsense.llm.exact_dedup import find_exact_copies
+from shopsense.llm.filter_audit import audit_text_filters
 from shopsense.llm.html_text import extract_main_text
 from shopsense.llm.jaccard_join import join_similar
 from shopsense.llm.line_dedup import remove_repeated_lines
@@ -77,3 +79,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding, how many others of its label have a cosine of 0.98, and its component."""
     return link_near_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five text filters and step, what the filter removes and what it costs."""
+    return audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the newest document with the same text but for capitals."""
+    return find_exact_copies(read_table(spark, folder, "documents"))
