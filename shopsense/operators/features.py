@@ -115,11 +115,8 @@ def _col(item: str) -> str:
     return f"i_{item}"
 
 
-def model_input(long_values: DataFrame, numeric: list[str], enums: list[str], texts: list[str]) -> DataFrame:
+def model_input(wide: DataFrame, numeric: list[str], enums: list[str], texts: list[str]) -> DataFrame:
     """One row per person: numerical items as doubles (null 0), enum items as text, terms per text item."""
-    wanted = numeric + enums + texts
-    picked = long_values.where(F.col("table_id").isin(wanted))
-    wide = picked.groupBy("vid").pivot("table_id", wanted).agg(F.first("value"))
     cols = [F.coalesce(F.col(f"`{i}`").try_cast("double"), F.lit(0.0)).alias(_col(i)) for i in numeric]
     cols += [F.col(f"`{i}`").alias(_col(i)) for i in enums]
     cols += [text_terms(F.col(f"`{i}`")).alias(_col(i)) for i in texts]
@@ -128,17 +125,22 @@ def model_input(long_values: DataFrame, numeric: list[str], enums: list[str], te
 
 def feature_pipeline(numeric: list[str], enums: list[str], texts: list[str],
                      buckets: int = HASH_BUCKETS) -> Pipeline:
-    """Numeric block, TF-IDF text blocks, one-hot category block and min-max scaled block, assembled."""
+    """Numeric block, TF-IDF text blocks, one-hot category block and min-max scaled block, assembled.
+
+    A document frequency belongs to one position of the vector, so all text items are fitted in one pass.
+    """
     stages = []
     blocks = []
     if numeric:
         stages.append(VectorAssembler(inputCols=[_col(i) for i in numeric], outputCol="_num"))
         stages.append(MinMaxScaler(inputCol="_num", outputCol="_scaled"))
         blocks.append("_num")
-    for i in texts:
-        stages.append(HashingTF(inputCol=_col(i), outputCol=f"_tf_{i}", numFeatures=buckets))
-        stages.append(IDF(inputCol=f"_tf_{i}", outputCol=f"_tfidf_{i}"))
-        blocks.append(f"_tfidf_{i}")
+    if texts:
+        counts = [f"_tf_{i}" for i in texts]
+        stages += [HashingTF(inputCol=_col(i), outputCol=c, numFeatures=buckets) for i, c in zip(texts, counts, strict=True)]
+        stages.append(VectorAssembler(inputCols=counts, outputCol="_tf"))
+        stages.append(IDF(inputCol="_tf", outputCol="_tfidf"))
+        blocks.append("_tfidf")
     if enums:
         idx = [f"_idx_{i}" for i in enums]
         stages.append(StringIndexer(inputCols=[_col(i) for i in enums], outputCols=idx,

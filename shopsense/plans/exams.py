@@ -18,7 +18,7 @@ from shopsense.functions.cleaning import clean_target
 from shopsense.operators import exams, features, models
 from shopsense.session import checkpoint_root, use_utc, work_path
 from shopsense.sinks.delimited import write_delimited
-from shopsense.sinks.tables import read_back, write_table
+from shopsense.sinks.tables import write_table
 from shopsense.sources.tables import read_table
 
 
@@ -191,22 +191,16 @@ def _role_lists(ex: Exams) -> tuple[list[str], list[str], list[str]]:
     return pick("numerical"), pick("enum"), pick("nlp")
 
 
-def feature_table(ex: Exams) -> tuple[DataFrame, DataFrame]:
-    """(features of every person, labelled training rows): pipeline fitted on training persons only."""
+def feature_table(ex: Exams, train_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(features of every person, labelled training rows): fitted on ``train_ids`` only, by default all training persons."""
     numeric, enums, texts = _role_lists(ex)
-    inputs = features.model_input(ex.long_values, numeric, enums, texts).checkpoint(eager=True)
-    train_inputs = inputs.join(ex.train_ids, "vid", "left_semi")
-    model = features.feature_pipeline(numeric, enums, texts).fit(train_inputs)
-    table = model.transform(inputs).select("vid", "features")
-    return table, table.join(ex.clean_targets, "vid", "inner")
-
-
-def exam_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One assembled feature vector per person, stored as Parquet."""
-    table, _ = feature_table(Exams(spark, folder))
-    path = work_path(spark, "exam-features")
-    write_table(table, path)
-    return read_back(spark, path, ["vid", "features"])
+    inputs = features.model_input(ex.wide, numeric, enums, texts)
+    trained = train_ids if train_ids is not None else ex.train_ids
+    model = features.feature_pipeline(numeric, enums, texts).fit(inputs.join(trained, "vid", "left_semi"))
+    # The names of thousands of vector positions would travel with every task of every fit.
+    unnamed = F.col("features").alias("features", metadata={"ml_attr": {}})
+    table = _materialise(ex.spark, model.transform(inputs).select("vid", unnamed), "exam-features")
+    return table, table.join(trained, "vid", "left_semi").join(ex.clean_targets, "vid", "inner")
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -216,32 +210,32 @@ def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def exam_gbt_tuning(spark: SparkSession, folder: str, targets: list[str] = models.TARGETS,
-                    iterations=models.ITERATIONS, depths=models.DEPTHS, seed: int = models.SEED) -> DataFrame:
+def exam_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One assembled feature vector per person, stored as Parquet."""
+    return feature_table(Exams(spark, folder))[0]
+
+
+def exam_gbt_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Best boosted-tree settings per target, with validation RMSE and the mean predictor's RMSE."""
     _, labelled = feature_table(Exams(spark, folder))
-    labelled = _materialise(spark, labelled, "exam-labelled")
-    results = [models.tune_gbt(labelled, t, iterations, depths, seed) for t in targets]
-    return models.tuning_table(spark, results)
+    return models.tuning_table(spark, models.tune_all(_materialise(spark, labelled, "exam-labelled")))
+
 
+def predict_targets(spark: SparkSession, ex: Exams, held_out: DataFrame | None = None) -> DataFrame:
+    """Predictions of the five targets for the test persons.
 
-def predict_targets(spark: SparkSession, ex: Exams, iterations=models.ITERATIONS, depths=models.DEPTHS,
-                    seed: int = models.SEED, score_ids: DataFrame | None = None) -> DataFrame:
-    """Predictions of the five targets for ``score_ids`` (default: the test persons)."""
-    table, labelled = feature_table(ex)
-    table = _materialise(spark, table, "exam-features")
+    ``held_out(vid)`` are labelled persons to treat as test persons instead: no feature and no model learns
+    from them, so that their predictions can be held against what was measured.
+    """
+    train_ids = ex.train_ids if held_out is None else ex.train_ids.join(held_out, "vid", "left_anti")
+    table, labelled = feature_table(ex, train_ids)
     labelled = _materialise(spark, labelled, "exam-labelled")
-    scored = table.join(score_ids if score_ids is not None else ex.split[1], "vid", "left_semi")
-    out = scored.select("vid")
-    for t in models.TARGETS:
-        tuned = models.tune_gbt(labelled, t, iterations, depths, seed)
-        out = out.join(models.fit_and_predict(labelled, scored, t, tuned, seed), "vid", "left")
-    return out.select("vid", *models.TARGETS)
+    scored = table.join(ex.split[1] if held_out is None else held_out, "vid", "left_semi")
+    return models.predict_all(labelled, scored, models.tune_all(labelled)).select("vid", *models.TARGETS)
 
 
 def exam_predict_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: predicted targets for every test person, stored as '$' text."""
-    preds = predict_targets(spark, Exams(spark, folder))
-    path = work_path(spark, "exam-predictions")
-    write_delimited(preds, path, sep="$")
+    preds = _materialise(spark, predict_targets(spark, Exams(spark, folder)), "exam-predictions")
+    write_delimited(preds, work_path(spark, "exam-predictions-text"), sep="$")
     return preds

@@ -3,6 +3,7 @@
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsense.operators import exams, features
 
@@ -95,7 +96,8 @@ def test_assembled_vector_agrees_with_its_blocks(spark, categories):
     """Number, one-hot category, scaled number. A value that training lacks has no hot position."""
     table, _, train = categories
     numbers = spark.createDataFrame([(f"p{i}", "n", str(i)) for i in range(1, 6)], LONG)
-    inputs = features.model_input(table.unionByName(numbers), ["n"], ["c"], [])
+    wide = table.unionByName(numbers).groupBy("vid").pivot("table_id", ["n", "c"]).agg(F.first("value"))
+    inputs = features.model_input(wide, ["n"], ["c"], [])
     model = features.feature_pipeline(["n"], ["c"], []).fit(inputs.join(train, "vid", "left_semi"))
     vectors = {r.vid: r.features.toArray().tolist() for r in model.transform(inputs).collect()}
     assert vectors == {"p1": [1, 1, 0, 0], "p2": [2, 1, 0, 0.5], "p3": [3, 0, 1, 1], "p4": [4, 0, 0, 1.5], "p5": [5, 0, 0, 2]}
