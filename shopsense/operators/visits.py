@@ -30,9 +30,8 @@ def _new_run(prev_end, start, gap_micros: int):
     return F.when(prev_end.isNull() | ((F.unix_micros(start) - F.unix_micros(prev_end)) > gap_micros), 1).otherwise(0)
 
 
-def visits_with_entry(settled: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES,
-                      chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Visits with the entry sighting's rules kept in ``entry`` (a struct)."""
+def visit_runs(settled: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Runs of in-shop sightings inside each chunk of time: ``(shop_id, mac, start, end, n, entry)``."""
     gap = gap_minutes * 60 * 1_000_000
     inside = settled.where("in_shop").select(
         "shop_id", "mac", "ts",
@@ -43,14 +42,28 @@ def visits_with_entry(settled: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES,
     by_chunk = Window.partitionBy("shop_id", "mac", "chunk").orderBy("ts")
     runs = inside.withColumn("run", F.sum(_new_run(F.lag("ts").over(by_chunk), F.col("ts"), gap))
                              .over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = (runs.groupBy("shop_id", "mac", "chunk", "run")
-              .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                   F.count("*").alias("n"), F.min("entry").alias("entry")))
-
-    by_device = Window.partitionBy("shop_id", "mac").orderBy("start")
-    merged = pieces.withColumn(
-        "visit", F.sum(_new_run(F.lag("end").over(by_device), F.col("start"), gap))
-        .over(by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (runs.groupBy("shop_id", "mac", "chunk", "run")
+            .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
+                 F.count("*").alias("n"), F.min("entry").alias("entry"))
+            .drop("chunk", "run"))
+
+
+def runs_of_visits(visits: DataFrame) -> DataFrame:
+    """Visits as runs again, so that new sightings can be merged into them."""
+    entry = F.struct(F.col("visit_start").alias("ts"), F.col("entry_mmac").alias("mmac"), F.col("entry_time_split").alias("visit_time_split"),
+                     F.col("entry_cycle").alias("visit_cycle"), F.col("entry_activity").alias("activity_degree"))
+    return visits.select("shop_id", "mac", F.col("visit_start").alias("start"), F.col("visit_end").alias("end"), F.col("sightings").alias("n"), entry.alias("entry"))
+
+
+def merge_runs(runs: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Visits from runs: those at most ``gap`` apart belong together. Runs may overlap.
+
+    Inside a run no sighting is further than the gap from the next, so its ends are all that counts.
+    """
+    by_device = Window.partitionBy("shop_id", "mac").orderBy("start", "end")
+    earlier = F.max("end").over(by_device.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (runs.withColumn("new", _new_run(earlier, F.col("start"), gap_minutes * 60 * 1_000_000))
+              .withColumn("visit", F.sum("new").over(by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     visits = (merged.groupBy("shop_id", "mac", "visit")
               .agg(F.min("start").alias("visit_start"), F.max("end").alias("visit_end"),
                    F.sum("n").alias("sightings"), F.min("entry").alias("entry")))
@@ -63,6 +76,12 @@ def visits_with_entry(settled: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES,
         F.col("entry.activity_degree").alias("entry_activity"))
 
 
+def visits_with_entry(settled: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES,
+                      chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Visits with the rules of the entry sighting's probe."""
+    return merge_runs(visit_runs(settled, gap_minutes, chunk_seconds), gap_minutes)
+
+
 def number_visits(visits: DataFrame) -> DataFrame:
     """Add ``visit_no`` (rank by start per shop and device, from 1) and ``since_prev_ms``."""
     w = Window.partitionBy("shop_id", "mac").orderBy("visit_start")

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsense.functions.cleaning import clean_target
-from shopsense.operators import exams, features, models
+from shopsense.operators import exams, features, models, ranks
+from shopsense.operators.joins import broadcast_if_small
 from shopsense.session import checkpoint_root, use_utc, work_path
 from shopsense.sinks.delimited import write_delimited
 from shopsense.sinks.tables import write_table
 from shopsense.sources.tables import read_table
 
+ON_LIMIT = 1e-9  # a reading this near to a limit lies on it
+
 
 @dataclass
 class Exams:
@@ -87,6 +90,37 @@ class Exams:
         return self.targets.select("vid", *[clean_target(F.col(t)).alias(t) for t in models.TARGETS])
 
 
+def _readings(ex: Exams) -> DataFrame:
+    """``(vid, name, reading)`` of all items that are numbers throughout; missing values have no row."""
+    numbers = ex.roles.where("kind = 'number'").select("table_id")
+    rows = ex.long_values.join(numbers, "table_id", "left_semi").select("vid", F.col("table_id").alias("name"), F.col("value").try_cast("double").alias("reading"))
+    return rows.where("reading IS NOT NULL")
+
+
+def _measured(ex: Exams) -> DataFrame:
+    """``(vid, name, reading)`` of the five targets."""
+    return ex.clean_targets.unpivot("vid", models.TARGETS, "name", "reading").where("reading IS NOT NULL")
+
+
+def exam_item_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank correlation of every numeric item with every target, over the persons who have both."""
+    ex = Exams(spark, folder)
+    x = _readings(ex).select("vid", F.col("name").alias("table_id"), F.col("reading").alias("x"))
+    y = _measured(ex).select("vid", F.col("name").alias("target"), F.col("reading").alias("y"))
+    found = ranks.rank_correlations(x.join(y, "vid"), ["table_id", "target"])
+    every = ex.roles.where("kind = 'number'").select("table_id", F.explode(F.array(*map(F.lit, models.TARGETS))).alias("target"))
+    return every.join(found, ["table_id", "target"], "left").select("table_id", "target", F.coalesce("n", F.lit(0)).alias("persons"), "correlation")
+
+
+def exam_outliers(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Readings and targets further from the quartiles of their kind than ``factor`` times the quartiles' span."""
+    ex = Exams(spark, folder)
+    rows = _readings(ex).withColumn("source", F.lit("record")).unionByName(_measured(ex).withColumn("source", F.lit("target")))
+    limits = broadcast_if_small(ranks.quartile_limits(rows, ["source", "name"], "reading", factor))
+    outside = (F.col("reading") < F.col("low") - ON_LIMIT) | (F.col("reading") > F.col("high") + ON_LIMIT)
+    return rows.join(limits, ["source", "name"]).where(outside).select("source", "name", "vid", "reading", "low", "high")
+
+
 def exam_cell_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw value with its cleaned form."""
     return exams.cleaned_cells(Exams(spark, folder).records)

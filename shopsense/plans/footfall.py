@@ -8,6 +8,7 @@ folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -16,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsense.operators import analysis, ingest, settings, visitors, visits
+from shopsense.operators import analysis, ingest, settings, tokens, visitors, visits
 from shopsense.operators import flow as flow_ops
 from shopsense.session import table_path, use_utc, work_path
 from shopsense.sinks.tables import append_facts, read_back, write_partitioned, write_table
@@ -283,3 +284,17 @@ def visit_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
              .withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
              .withColumn("hour", F.explode(F.sequence(F.lit(1), F.lit(24)))))
     return hours.join(starts, ["shop_id", "weekday", "hour"], "left").fillna(0, ["visits"])
+
+
+def pseudonymous_visits(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """The visit log for people who may not see device addresses, stored and read back.
+
+    Without ``key`` a new one is drawn, which nobody keeps: tokens of different runs can't be matched then.
+    """
+    ff = Footfall(spark, folder)
+    path = work_path(spark, "pseudonymous-visits")
+    seen = ff.visits
+    brands = visitors.device_brands(seen, ff.table("mac_vendors"))
+    rows = tokens.pseudonymous_visits(seen, brands, key or secrets.token_bytes(32))
+    write_table(rows.repartitionByRange("shop_id", "visitor"), path)
+    return read_back(spark, path, rows.columns, rows.schema)

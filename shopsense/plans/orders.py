@@ -6,10 +6,12 @@ Tables: ``order_log``, ``user_actions``, ``member_profiles``,
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsense.operators import profiling, sequences
+from shopsense.operators import buyers, profiling, sequences
 from shopsense.operators.joins import broadcast_if_small
 from shopsense.session import use_utc, work_path
 from shopsense.sinks.delimited import write_delimited
@@ -134,3 +136,10 @@ def delimited_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         if src.exceptAll(back).limit(1).count() or back.exceptAll(src).limit(1).count():
             raise AssertionError("delimited round trip changed rows")
     return read_delimited_raw(spark, f"{base}/exam_records", ["vid", "table_id", "field_results"], "$")
+
+
+def next_month_buyers(spark: SparkSession, folder: str, cutoff: date = date(2026, 3, 1), months: int = 4) -> DataFrame:
+    """How likely each customer is to order in the month from ``cutoff`` on, learnt from the months before."""
+    use_utc(spark)
+    tables = (read_table(spark, folder, t) for t in ("order_log", "user_actions", "member_profiles"))
+    return buyers.score_buyers(*tables, cutoff, months)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsense.operators import analysis, reports, traffic
 from shopsense.operators.flow import FLOW_COLUMNS
 from shopsense.operators.history import decode_daily_store
+from shopsense.operators.ranks import with_places
 from shopsense.plans.footfall import Footfall
 from shopsense.session import checkpoint_root, work_path
 from shopsense.sinks.reports import export_report
@@ -162,3 +163,13 @@ def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
 def shop_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every owner's shops ranked by entry rate, by mean stay and by number of visits."""
     return analysis.shop_ranking(shop_scorecard(spark, folder), Footfall(spark, folder).table("shops"))
+
+
+def visitor_list_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor's place in the list of the shop's owner, by visit cycle and by length of the maker's name."""
+    ff = Footfall(spark, folder)
+    owned = ff.table("shops").where("shop_owner IS NOT NULL").select("shop_id", reports.normalize_owner(F.col("shop_owner")).alias("owner"))
+    rows = ff.profiles.join(owned, "shop_id").select("owner", "shop_id", "mac", "brand", "visit_cycle_ms")
+    ties = [F.col("shop_id"), F.col("mac")]
+    by_cycle = with_places(rows, ["owner"], [F.col("visit_cycle_ms").asc_nulls_last(), *ties], "by_cycle")
+    return with_places(by_cycle, ["owner"], [F.length("brand"), *ties], "by_brand")

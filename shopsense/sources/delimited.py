@@ -9,13 +9,17 @@ NULL_TEXT = "NA"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
-    """Typed read with an explicit schema (no inference pass over the data)."""
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", line_breaks: bool = True) -> DataFrame:
+    """Typed read with an explicit schema (no inference pass over the data).
+
+    Quoted cells may hold line breaks. A file is then read by one task, which suits files that Spark wrote. For
+    large single files whose cells have none, ``line_breaks=False`` lets Spark split them.
+    """
     return (spark.read.schema(schema)
             .option("header", True).option("sep", sep)
             .option("nullValue", NULL_TEXT).option("emptyValue", "")
             .option("timestampFormat", TIMESTAMP_TEXT)
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("multiLine", line_breaks)
             .csv(path))
 
 

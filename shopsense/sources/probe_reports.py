@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,29 @@ def read_stored_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_REPORT).parquet(path)
 
 
-def read_report_lines(spark: SparkSession, path: str, stream: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Reports from a folder of text files with one JSON object a line, as a table or as a stream.
+def is_one_object(text: Column) -> Column:
+    """True if a text is one JSON object and nothing else.
+
+    A parser stops at the end of the first value and accepts whatever follows. Anything after the object would
+    have to close both a list and an object put around it, which no text can do.
+    """
+    alone_in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone_in_object = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.ltrim(text).startswith("{") & alone_in_list & alone_in_object, F.lit(False))
+
 
-    Returns ``(reports, unreadable)``: lines that aren't one JSON object are in the second frame, as
-    ``line``. Missing keys are null, unknown keys are ignored.
+def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(reports, unreadable)`` of text lines in ``value``, which should be one JSON object each.
+
+    Lines that aren't are in the second frame, as ``line``. Missing keys are null, unknown keys are ignored.
     """
-    lines = (spark.readStream if stream else spark.read).text(path)
     schema = T.StructType([*STORED_REPORT.fields, T.StructField("_corrupt", T.StringType())])
     report = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = lines.select(F.col("value").alias("line"), report.alias("r"))
-    readable = F.trim("line").startswith("{") & F.col("r").isNotNull() & F.col("r._corrupt").isNull()
+    readable = is_one_object(F.col("line")) & F.col("r").isNotNull() & F.col("r._corrupt").isNull()
     return parsed.where(readable).select(*[f"r.{c}" for c in STORED_REPORT.names]), parsed.where(~readable).select("line")
+
+
+def read_report_lines(spark: SparkSession, path: str, stream: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Reports and unreadable lines of a folder of text files with one JSON object a line, as tables or as streams."""
+    return parse_report_lines((spark.readStream if stream else spark.read).text(path))
