@@ -46,7 +46,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of similar ones, and one of repeated rows."""
+    """Keep one document of each class of similar ones, and one of repeated rows.
+
+    Later near copies have lost the lines they share with earlier ones, and what is left of them looks
+    like nothing else. So documents are compared first by the texts that the folder's table has for their ids,
+    then by their texts as they are now. A document whose id is null or not in that table has only the latter.
+    """
+    whole = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(docs.select("doc_id"), "doc_id", "left_semi")
+    copies = join_similar(whole).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    docs = stored(docs.join(copies, "doc_id", "left_anti").select(*docs.columns), "unlike")
     kept = join_similar(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
     rows = docs.withColumn("_text", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopsense.llm.blocks import with_total
 from shopsense.session import work_path
 
 
@@ -37,15 +38,15 @@ def components(links: DataFrame) -> DataFrame:
 
     Links are turned into stars round after round: first each node hands its larger neighbours to its
     least one, then its smaller ones. The number of rows never grows, and rounds grow with the
-    logarithm of the longest path. A null end links nothing.
+    logarithm of the longest path. The links of one node stay dealt over many parts, however many it
+    has. A null end links nothing.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        least = with_total(both, "a", "b", "m", F.min("b"), F.min).withColumn("m", F.least("m", "a"))
+        large = least.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        small = with_total(large, "a", "b", "m", F.min("b"), F.min).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         now = stored(small, "links")
         state = lambda x: x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state(now) == state(links):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsense.llm.blocks import blocks_of, in_blocks
+from shopsense.llm.blocks import blocks_of, in_blocks, with_total
 from shopsense.llm.components import components, roots, stored
 from shopsense.llm.words import ALPHANUMERIC, mixed, pieces, slices, split_words, text_bytes, window_hashes
 
@@ -212,10 +212,10 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, words: int = 5) -
     links = checked.groupBy(F.col("a").alias("copy")).agg(F.sum("links").alias("links"))
     told = texts.select("copy", "first", "copies").join(links, "copy", "left").join(classes.withColumnRenamed("node", "copy"), "copy", "left")
     told = told.withColumn("component", F.coalesce("component", "copy"))
-    firsts = told.groupBy("component").agg(F.min("first").alias("class_id"), F.min(F.struct(F.col("first").isNull(), "first", "copy")).getField("copy").alias("leader"))
-    told = told.join(firsts, "component").select("copy", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "class_id", (F.col("leader") == F.col("copy")).alias("leads"))
-    alone = F.col("values").isNull()
-    return signed.select("doc_id", "copy", "values").join(told, "copy", "left").select(
+    told = with_total(told, "component", "copy", "leader", F.min(F.struct(F.col("first").isNull(), "first", "copy")), F.min)
+    told = told.select("copy", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("leader.first").alias("class_id"), (F.col("leader.copy") == F.col("copy")).alias("leads"))
+    alone = F.col("alone")
+    return signed.select("doc_id", "copy", F.col("values").isNull().alias("alone")).join(told, "copy", "left").select(
         "doc_id",
         F.when(alone, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),

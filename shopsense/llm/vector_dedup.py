@@ -4,7 +4,7 @@ Vectors of a label are dealt to the shards of their two nearest centres, so shar
 every vector to near ones in different directions. A vector's links from all shards are put together,
 and each vector is searched for from the shard's medoid: first greedily towards it, then outwards as long as
 vectors within range turn up. Every link is checked in double precision. A sample is compared with
-all vectors, and the search is widened if it misses too much.
+all vectors, and the search is widened as long as it misses too much.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsense.llm.blocks import blocks_of, in_blocks
+from shopsense.llm.blocks import blocks_of, in_blocks, with_total
 from shopsense.llm.components import components, roots, stored
 
 SHARD = 700  # vectors that a centre is meant for
@@ -208,13 +208,16 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.98, overlap: int
         blocks = stored(in_blocks(dealt.withColumn("shard", F.explode("shards")), "shard", "copy"), "blocks")
         graph = blocks.groupBy("task").applyInArrow(_graph, "copy long, near array<long>").groupBy("copy").agg(F.flatten(F.collect_list("near")).alias("near"))
         checked = stored(blocks.join(graph, "copy").groupBy("task").applyInArrow(_links(threshold, steps), "a long, b long, links long"), "near")
-        if overlap >= 8 or audited_recall(points, checked, threshold) >= RECALL:
+        recall = audited_recall(points, checked, threshold)
+        if recall >= RECALL:
             break
+        if overlap > 2 * CENTRES:  # every shard was searched, as far as its graph goes
+            raise RuntimeError(f"The widest search finds {recall:.2f} of the near vectors; {RECALL} are needed")
         overlap, steps = 2 * overlap, 2 * steps
     links = checked.groupBy(F.col("a").alias("copy")).agg(F.sum("links").alias("links"))
     parts = components(checked.select("a", "b")).withColumnRenamed("node", "copy")
     told = points.select("copy", "first", "copies").join(links, "copy", "left").join(parts, "copy", "left").withColumn("component", F.coalesce("component", "copy"))
-    told = told.join(told.groupBy("component").agg(F.min("first").alias("least")), "component")
+    told = with_total(told, "component", "copy", "least", F.min("first"), F.min)
     told = told.select("copy", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "least")
     return units.select("vec_id", "copy", usable.alias("usable")).join(told, "copy", "left").select(
         "vec_id",

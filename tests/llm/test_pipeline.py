@@ -46,3 +46,18 @@ def test_copies_leave_no_empty_documents(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert left == {0: texts[0], 2: "", 3: None, 4: "--", 6: "日本", 7: "own"}
+
+
+def test_one_of_near_copies_stays(spark, tmp_path):
+    """Near copies share all lines but one, which leaves them nothing in common once those lines are gone."""
+    rng = random.Random(7)
+    line = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(12))
+    made = []
+    for i in range(12):
+        lines = [line() for _ in range(20)]
+        made += [(10 * i + k, "\n".join(lines[:-1] + [line()])) for k in range(3)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_similar):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in docs.collect()} == {row for row in made if row[0] % 10 == 0}

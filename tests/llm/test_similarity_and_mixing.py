@@ -90,3 +90,12 @@ def test_mixing(spark):
     assert {r[1]: r[4] for r in got} == pytest.approx(expected)
     assert all(abs(taken[s] - expected[s]) <= 0.5 for s in expected)
     assert mix_sources(frame(spark, []).withColumn("source", F.lit("a"))).count() == 0
+
+
+@pytest.mark.parametrize("rows_of_group", [500, 4000])
+def test_large_groups_are_cut(spark, monkeypatch, rows_of_group):
+    monkeypatch.setattr(blocks, "BLOCK", 100)
+    members = spark.range(rows_of_group).select(F.lit(1).alias("group"), F.col("id").alias("node"))
+    members = members.unionByName(spark.range(3000).select((F.col("id") + 10).alias("group"), (F.col("id") + 10_000).alias("node")))
+    fullest = blocks.in_blocks(members, "group", "node", rows_a_task=200).groupBy("task").count().agg(F.max("count")).first()[0]
+    assert fullest <= 300
