@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsense.functions.probe import normalize_probe
@@ -73,3 +73,24 @@ def probe_listing(sites: DataFrame, shops: DataFrame, settings: DataFrame, deliv
                       F.coalesce("reports", F.lit(0)).cast("long").alias("reports"),
                       F.coalesce("total_data", F.lit(0)).cast("long").alias("total_data"),
                       "last_time", F.coalesce("has_settings", F.lit(False)).alias("has_settings"))
+
+
+def probe_outages(sites: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Spans of more than 24 hours in which a registered probe sent nothing.
+
+    The last span is open if the probe is silent at the time of the latest report of all. A probe never heard
+    has one row without times. No such span lies within one UTC day, so only the ends of each day are
+    compared, however much a probe reports.
+    """
+    probes = sites.groupBy(normalize_probe("mmac").alias("mmac")).agg(F.max_by("shop_id", "site_id").alias("shop_id")).where("mmac is not null")
+    times = deliveries.select(normalize_probe("mmac").alias("mmac"), report_time(F.col("time"), F.col("ingest_ts")).alias("ts")).where("ts is not null")
+    days = (times.groupBy("mmac", F.to_date("ts").alias("date")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+            .join(broadcast_if_small(probes.select("mmac")), "mmac", "left_semi"))
+    now = days.select(F.max("last")).scalar()
+    spans = days.select("mmac", F.col("last").alias("silent_from"), F.lead("first").over(Window.partitionBy("mmac").orderBy("date")).alias("silent_until"))
+    hours = (F.unix_micros(F.coalesce("silent_until", now)) - F.unix_micros("silent_from")) / 3.6e9
+    silent = spans.withColumn("hours", hours).where("hours > 24")  # one row
+    heard = days.select("mmac").distinct()
+    never = probes.join(heard, "mmac", "left_anti")
+    return (probes.join(silent, "mmac").select("mmac", "shop_id", "silent_from", "silent_until", "hours")
+            .unionByName(never, allowMissingColumns=True))

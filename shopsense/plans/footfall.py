@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsense.operators import analysis, ingest, settings, tokens, visitors, visits
+from shopsense.operators import analysis, ingest, presence, settings, tokens, visitors, visits
 from shopsense.operators import flow as flow_ops
 from shopsense.session import table_path, use_utc, work_path
 from shopsense.sinks.tables import append_facts, read_back, write_partitioned, write_table
@@ -298,3 +298,24 @@ def pseudonymous_visits(spark: SparkSession, folder: str, key: bytes | None = No
     rows = tokens.pseudonymous_visits(seen, brands, key or secrets.token_bytes(32))
     write_table(rows.repartitionByRange("shop_id", "visitor"), path)
     return read_back(spark, path, rows.columns, rows.schema)
+
+
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and day, how many visitors were inside at once at the busiest moment, and when that was."""
+    return presence.peak_occupancy(Footfall(spark, folder).visits)
+
+
+def shared_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two shops the visitors they share, to choose partners for joint advertising."""
+    return presence.shared_visitors(Footfall(spark, folder).visits)
+
+
+def shop_figures_without_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's visitor figures without its staff and equipment, whose devices are stored as a list."""
+    ff = Footfall(spark, folder)
+    ff.store_sightings()
+    path = work_path(spark, "resident-devices")
+    residents = presence.resident_devices(ff.settled)
+    write_table(residents, path)
+    stored = read_back(spark, path, residents.columns, residents.schema)
+    return presence.figures_without(stored, ff.visits, ff.settled.where("kept").select("shop_id").distinct())
