@@ -28,7 +28,7 @@ _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OMITTED = frozenset("button math object select svg".split())  # left out with all that is in them
+_OMITTED = frozenset("annotation button object select svg".split())  # left out with all that is in them
 _OMITTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)(" + "|".join(sorted(_OMITTED)) + r")(?=[\s/>])" + _ATTRIBUTES + ">", re.DOTALL | re.IGNORECASE)
 _EDGE = re.compile(r"</?(?:a|" + "|".join(sorted(_BLOCKS)) + r")(?=[\s/>])", re.IGNORECASE)
 _CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr", ("table",)), "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table"))}
@@ -36,6 +36,8 @@ _CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": (
 ASIDE_WORDS = """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer form gdpr header
     login masthead menu modal nav navbar navigation newsletter notice notification outbrain pagination pager popup promo promoted promotion recommended related replies reply respond
     search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+# Names that begin so tell what an element's article is about or what state it is in, not what the element is.
+QUALIFIERS = "author category format has hide is no show status tag type with without".split()
 CONTENT_WORDS = "article articlebody body content entry main maincontent post postbody prose story text".split()
 _TAG_SIGNS = {"nav": -1, "header": -1, "footer": -1, "aside": -1, "form": -1, "menu": -1, "dialog": -1, "article": 1, "main": 1}
 _NAME_WORDS = {w: -1 for w in ASIDE_WORDS} | {w: 1 for w in CONTENT_WORDS}
@@ -55,8 +57,12 @@ class Page:
 
 @functools.lru_cache(maxsize=4096)
 def name_sign(attributes: str) -> int:
-    """-1 or 1 if the names in an element's attributes speak against or for content, else 0."""
-    words = [w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())]
+    """-1 or 1 if the names in an element's attributes speak against or for content, else 0.
+
+    A name of several words that begins with a qualifier, such as tag-search or has-comments, says neither.
+    """
+    names = [re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for m in _NAMED.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    words = [w for name in names if len(name) == 1 or name[0] not in QUALIFIERS for w in name]
     signs = [_NAME_WORDS[w] for w in words if w in _NAME_WORDS]
     return min(signs, default=0)
 
@@ -86,6 +92,7 @@ def parse(source: str) -> Page:
     """Elements and text blocks of a page; unclosed and stray tags are mended as browsers do."""
     page, stack, text, inside_link, end = Page(), [("root", 0)], [], 0, 0
     node, ends = 0, omitted_ends(source)
+    depths: dict[str, list[int]] = {}  # where elements of each tag are open
 
     def finish() -> None:
         block = " ".join(html.unescape("".join(text)).split())
@@ -99,16 +106,16 @@ def parse(source: str) -> Page:
         if any(t in _BLOCKS for t, _ in stack[depth:]):
             finish()
         inside_link -= sum(t == "a" for t, _ in stack[depth:])
+        for t, _ in stack[depth:]:
+            depths[t].pop()
         del stack[depth:]
         node = stack[-1][1]
 
     def last(tags: tuple[str, ...] | list[str], stop: tuple[str, ...] = ()) -> int:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
-                return depth
-            if stack[depth][0] in stop:
-                break
-        return 0
+        """Depth of the innermost open element with one of the tags, 0 if there is none inside those to stop at."""
+        innermost = lambda some: max((depths[t][-1] for t in some if depths.get(t)), default=0)
+        depth = innermost(tags)
+        return depth if depth >= innermost(stop) else 0
 
     while token := _TOKEN.search(source, end):
         if token.start() > end:
@@ -138,16 +145,19 @@ def parse(source: str) -> Page:
             finish()
         elif tag == "br":
             text.append(" ")
-        if tag in _VOID:
+        if tag in _VOID or _is_empty(tag, token[0]):
             continue
         if tag in _BLOCKS:
             page.parents.append(node)
             page.tags.append(tag)
-            page.names.append((name_sign(token[4]) if token[4] else 0) or _TAG_SIGNS.get(tag, 0))
+            own_header = tag == "header" and depths.get("article")  # holds the headline
+            sign = 0 if tag in ("html", "body") or not token[4] else name_sign(token[4])  # names there are about the whole page
+            page.names.append(sign or (0 if own_header else _TAG_SIGNS.get(tag, 0)))
             page.chars.append(0)
             page.linked.append(0)
             node = len(page.tags) - 1
         inside_link += tag == "a"
+        depths.setdefault(tag, []).append(len(stack))
         stack.append((tag, node))
     text.append(source[end:])
     finish()

@@ -1,6 +1,7 @@
 """Main text of small made-up pages."""
 
 import random
+import time
 
 import pytest
 
@@ -19,6 +20,10 @@ LONG = "Rain fell on the hills all night and the river rose until it reached the
     (f"<article><p>One <svg class=x /><math/>two</p><p>{LONG}</p></article>", f"One two\n\n{LONG}"),
     (f"<article><p>One<button>Share<p>{LONG}</p><svg><path d=''><p>{LONG}</p><select><option>1</article>", f"One\n\n{LONG}\n\n{LONG}"),
     (f"<article><p>One <button><div>Share</div></button><object><object>no</object>no</object>two</p><p>{LONG}</p></article>", f"One two\n\n{LONG}"),
+    (f"<body class='has-sidebar search'><article class='post tag-search'><p>{LONG}</article><div class='site-search'>{LONG}</div>", LONG),
+    (f"<div class='post has-comments'><p>{LONG}</div><div class='comments'><p>{LONG}</div>", LONG),
+    (f"<header><p>Site</p></header><article><header><h1>A headline of some words</h1></header><p>{LONG}</p></article>", f"A headline of some words\n\n{LONG}"),
+    (f"<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> here.</p><p>{LONG}</p></article>", f"Let x=1 here.\n\n{LONG}"),
 ])
 def test_pages(source, expected):
     assert main_text(source, trained_model()) == expected
@@ -41,3 +46,9 @@ def test_odd_rows(spark):
     found = extract_main_text(table).collect()
     assert len(found) == 4 and all(r.n_chars == len(r.text) for r in found)
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.perf_counter()
+    main_text("<div>" * 100_000 + LONG, trained_model())
+    assert time.perf_counter() - start < 5
