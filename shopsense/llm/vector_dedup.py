@@ -22,6 +22,7 @@ CENTRES = 2000  # at most about; shards beyond grow and are searched in blocks
 DEGREE, CANDIDATES = 16, 40
 SLACK = 1.2  # how much nearer a neighbour must be to make a link superfluous
 AUDITED, RECALL = 200, 0.95
+WIDEST = 32  # shards a vector is put into at most; each doubling doubles the work
 UNSEEN = -2.0
 
 
@@ -194,6 +195,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.98, overlap: int
     the vector's own.
 
     A null label links with nothing, and neither does a vector that is null, empty, zero or has null or infinite parts.
+    A search that misses over one link in twenty even at its widest fails and says so.
     Vectors of different length aren't compared. Rows with the same id are vectors of their own. Equal
     vectors are compared once. Other columns are ignored.
     """
@@ -211,7 +213,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.98, overlap: int
         recall = audited_recall(points, checked, threshold)
         if recall >= RECALL:
             break
-        if overlap > 2 * CENTRES:  # every shard was searched, as far as its graph goes
+        if overlap >= WIDEST:
             raise RuntimeError(f"The widest search finds {recall:.2f} of the near vectors; {RECALL} are needed")
         overlap, steps = 2 * overlap, 2 * steps
     links = checked.groupBy(F.col("a").alias("copy")).agg(F.sum("links").alias("links"))

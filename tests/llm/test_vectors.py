@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shopsense.llm import blocks
+from shopsense.llm import blocks, vector_dedup
 from shopsense.llm.vector_dedup import link_near_vectors
 from tests.llm.rows import key
 
@@ -45,3 +45,11 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_near_vectors(table).count() == 0
+
+
+def test_low_recall_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "audited_recall", lambda *_: 0.5)
+    monkeypatch.setattr(vector_dedup, "WIDEST", 2)
+    made = spark.createDataFrame([(i, [1.0, float(i)], 1) for i in range(9)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="0.50"):
+        link_near_vectors(made)
