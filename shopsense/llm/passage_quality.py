@@ -17,6 +17,8 @@ from shopsense.llm.words import ALPHANUMERIC, SPACED, pieces, slices, split_word
 
 PASSAGE = 64  # words
 SAMPLE_DOCUMENTS = 6000  # labelled documents learnt from, at most about
+SAMPLE_BYTES = 32_000_000  # of their texts together, at most about
+LONGEST = SAMPLE_BYTES // 32  # bytes of a text learnt from
 STEPS = 400
 WIDTH = 12
 #: One class for each letter in either case, for digits, for bytes beyond ASCII and for 24 groups of other bytes; 60 for upper case besides.
@@ -153,11 +155,19 @@ def _described(batches):
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> AttentionModel:
-    """A model from ``labels(doc_id, label)``, of which about ``sample_documents`` are chosen by hash."""
+    """A model from ``labels(doc_id, label)``, of which about ``sample_documents`` are chosen by hash.
+
+    Fewer are chosen when their texts have more than SAMPLE_BYTES together. Texts longer than LONGEST are
+    scored like all others, but nothing is learnt from them.
+    """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     share = min(1.0, sample_documents / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # sample_documents rows
+    sampled = lambda part: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(part * 1_000_000)
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    rows = documents.select("doc_id", "text").where(size <= LONGEST).join(F.broadcast(known.where(sampled(share))), "doc_id")  # sample_documents rows
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    if total > SAMPLE_BYTES:
+        rows = rows.where(sampled(share * SAMPLE_BYTES / total))
     rows = rows.mapInArrow(_described, "doc_id long, label double, x binary, words binary").orderBy("doc_id", "x").limit(2 * sample_documents).toPandas()
     bags = [np.frombuffer(x, np.float32).reshape(-1, PLAIN) for x in rows["x"]]
     x = np.concatenate(bags).astype(float) if bags else np.zeros((0, PLAIN))

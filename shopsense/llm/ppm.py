@@ -1,9 +1,10 @@
 """Prediction by partial matching: how likely each text is under counts of byte contexts.
 
 The model is a trie of the last ``ORDER`` bytes and what followed them in the training texts. A byte
-that never followed a context is left to the next shorter one. Leaving costs as much as the context
-has different followers, and those followers are excluded further down. The trie is counted from all
-training texts and stays spread over the cluster: chunks of texts ask for the bytes they hold.
+that never followed a context is left to the next shorter one, down to how frequent each byte is. Leaving
+costs as much as the context has different followers, and those followers are excluded further down. The
+trie is counted from all training texts and stays spread over the cluster: chunks of texts ask for the
+bytes they hold. Only the counts of byte pairs, of which there are at most SYMBOLS * SYMBOLS, go to every task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsense.llm import lookups
-from shopsense.llm.words import byte_values, slices, split_words, text_bytes
+from shopsense.llm.words import byte_values, mixed, pieces, slices, split_words, text_bytes
 
 ORDER = 5
 SYMBOLS = 257  # the bytes and the end of a text
@@ -79,30 +80,58 @@ def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(group, counts, len(keys))
 
 
-def run_scores(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _follows(batches):
+    """How often each symbol follows each other one in a partition's texts."""
+    counts = np.zeros(SYMBOLS * SYMBOLS, np.int64)
+    for batch in pieces(batches):
+        data, offsets = text_bytes(batch["text"])
+        symbols = np.zeros(len(data) + len(offsets), np.int64)  # an end before each text and after the last
+        symbols[np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)), np.diff(offsets))] = _LOWER[data] + np.uint64(1)
+        counts += np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=len(counts))
+    pair = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"pair": pa.array(pair.astype(np.int32)), "n": pa.array(counts[pair])})
+
+
+def pair_counts(texts: DataFrame) -> np.ndarray:
+    """Counts of each symbol (column) after each other one (row) in ``texts(text)``."""
+    rows = texts.mapInArrow(_follows, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SYMBOLS * SYMBOLS)
+    counts[rows["pair"]] = rows["n"]
+    return counts.reshape(SYMBOLS, SYMBOLS)
+
+
+def run_scores(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 of the probability of each run's last symbol after the others.
 
-    ``runs`` are distinct and hold every run whose context ends in the same symbol as theirs.
+    ``runs`` are distinct and hold every run whose context ends in the same two symbols as theirs. ``pairs``
+    has the counts of each symbol after each other one in all texts.
     """
     score, open_ = np.zeros(len(runs)), np.ones(len(runs), bool)
-    longer = None
-    for order in range(ORDER, 0, -1):
+
+    def descend(n: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> None:
+        hit, miss = open_ & (n > 0), open_ & (n == 0) & (kinds > 0)
+        score[hit] += np.log10(n[hit] / (total + kinds)[hit])
+        score[miss] += np.log10(kinds[miss] / (total + kinds)[miss])
+        open_[hit] = False
+
+    low = np.uint64((1 << _BITS) - 1)
+    symbol, last = (runs & low).astype(np.int64), (runs >> np.uint64(_BITS) & low).astype(np.int64)
+    ruled_out = lambda n: 0  # how much of n belongs to followers of the longer context
+    longer = 0
+    for order in range(ORDER, 1, -1):
         pair = runs & np.uint64((1 << _BITS * (order + 1)) - 1)
         _, first, group = np.unique(pair, return_index=True, return_inverse=True)
         n = np.bincount(group, counts)[group]
         context = np.unique(pair >> np.uint64(_BITS), return_inverse=True)[1]
         followers = np.bincount(context[first], n[first] > 0)[context]
-        total, kinds = np.bincount(context[first], n[first])[context], followers
-        if longer:  # its followers were ruled out there
-            their_first, their_context, their_seen, theirs = longer
-            total = total - np.bincount(their_context[their_first], (n * their_seen)[their_first])[their_context]
-            kinds = kinds - theirs
-        hit, miss = open_ & (n > 0), open_ & (n == 0) & (kinds > 0)
-        score[hit] += np.log10(n[hit] / (total + kinds)[hit])
-        score[miss] += np.log10(kinds[miss] / (total + kinds)[miss])
-        open_ &= ~hit
-        longer = first, context, n > 0, followers
-    score[open_] -= np.log10(SYMBOLS - longer[3][open_]) if longer else 0
+        descend(n, np.bincount(context[first], n[first])[context] - ruled_out(n), followers - longer)
+        ruled_out = lambda n, context=context, first=first, seen=n > 0: np.bincount(context[first], (n * seen)[first])[context]
+        longer = followers
+    n, followers = pairs[last, symbol], (pairs > 0).sum(axis=1)
+    descend(n, pairs.sum(axis=1)[last] - ruled_out(n), followers[last] - longer)
+    single = pairs.sum(axis=0)
+    descend(single[symbol], (single.sum() - (pairs > 0) @ single)[last], (single > 0).sum() - followers[last])
+    score[open_] -= np.log10(SYMBOLS - (single > 0).sum()) if open_.any() else 0
     return score
 
 
@@ -122,7 +151,8 @@ def score_texts(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     questions = parts.groupBy("chunk").applyInArrow(lambda t: _Texts(t).questions(t["chunk"][0].as_py(), chunks), lookups.QUESTIONS)
     by_key = questions.groupBy("round", "bucket")
     totals = by_key.applyInArrow(_totals, "n double, v double").agg(F.coalesce(F.sum("n"), F.lit(0.0)).alias("n"), F.coalesce(F.sum("v"), F.lit(0.0)).alias("v"))
-    trie = by_key.applyInArrow(_by_last_symbol, lookups.QUESTIONS).groupBy("chunk").applyInArrow(_scored(chunks), lookups.QUESTIONS)
+    pairs = pair_counts(rows.where("not held_out").select("text"))
+    trie = by_key.applyInArrow(_by_context(chunks), lookups.QUESTIONS).groupBy("chunk").applyInArrow(_scored(chunks, pairs), lookups.QUESTIONS)
     answers = by_key.cogroup(trie.groupBy("round", "bucket")).applyInArrow(_answers, lookups.ANSWERS)
     scored = parts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_text_scores, RESULT)
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.col("n") + 0.1 * (F.col("v") + 1))
@@ -136,26 +166,33 @@ def _totals(table: pa.Table) -> pa.Table:
     return pa.table({"n": [float(counts.sum())], "v": [float((counts > 0).sum())]})
 
 
-def _by_last_symbol(table: pa.Table) -> pa.Table:
-    """Counts of one bucket of runs, packed by the last symbol of the context (as ``chunk``)."""
-    if table["round"][0].as_py() == 0:
-        return table.slice(0, 0)
-    keys, counts = _summed(table)
-    last = (keys * np.uint64(_GATHER) >> np.uint64(_BITS)) & np.uint64((1 << _BITS) - 1)
-    kinds = np.unique(last)
-    return pa.table({
-        "round": pa.array([1] * len(kinds), pa.int32()),
-        "bucket": pa.array([table["bucket"][0].as_py()] * len(kinds), pa.int32()),
-        "chunk": pa.array(kinds.astype(np.int32)),
-        "keys": pa.array([keys[last == k].tobytes() for k in kinds], pa.binary()),
-        "notes": pa.array([counts[last == k].astype(np.int64).tobytes() for k in kinds], pa.binary()),
-    })
+def _by_context(groups: int):
+    """Counts of one bucket of runs, packed by a hash of the last two symbols of the context (as ``chunk``)."""
 
-
-def _scored(buckets: int):
+    def dealt(table: pa.Table) -> pa.Table:
+        if table["round"][0].as_py() == 0:
+            return table.slice(0, 0)
+        keys, counts = _summed(table)
+        ends = keys * np.uint64(_GATHER) >> np.uint64(_BITS) & np.uint64((1 << 2 * _BITS) - 1)
+        group = (mixed(ends + np.uint64(1)) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        kinds, first = np.unique(group[order], return_index=True)
+        parts = np.split(order, first[1:])
+        return pa.table({
+            "round": pa.array([1] * len(kinds), pa.int32()),
+            "bucket": pa.array([table["bucket"][0].as_py()] * len(kinds), pa.int32()),
+            "chunk": pa.array(kinds),
+            "keys": pa.array([keys[at].tobytes() for at in parts], pa.binary()),
+            "notes": pa.array([counts[at].astype(np.int64).tobytes() for at in parts], pa.binary()),
+        })
+
+    return dealt
+
+
+def _scored(buckets: int, pairs: np.ndarray):
     def scored(table: pa.Table) -> pa.Table:
         keys, counts = _summed(table)
-        return lookups.packed(1, table["chunk"][0].as_py(), keys, run_scores(keys * np.uint64(_GATHER), counts).astype(np.float32), buckets)
+        return lookups.packed(1, table["chunk"][0].as_py(), keys, run_scores(keys * np.uint64(_GATHER), counts, pairs).astype(np.float32), buckets)
 
     return scored
 

@@ -20,14 +20,14 @@ def model_by_force(texts):
     follow = defaultdict(Counter)
     for text in texts:
         symbols = [0] * ORDER + [b + 1 for b in lower(text)] + [0]
-        for at, k in itertools.product(range(ORDER, len(symbols)), range(1, ORDER + 1)):
+        for at, k in itertools.product(range(ORDER, len(symbols)), range(ORDER + 1)):
             follow[tuple(symbols[at - k : at])][symbols[at]] += 1
 
     def score(text):
         symbols, total = [0] * ORDER + [b + 1 for b in lower(text)] + [0], 0.0
         for at in range(ORDER, len(symbols)):
             ruled_out = set()
-            for k in range(ORDER, 0, -1):
+            for k in range(ORDER, -1, -1):
                 seen = {s: n for s, n in follow.get(tuple(symbols[at - k : at]), {}).items() if s not in ruled_out}
                 weight = sum(seen.values()) + len(seen)
                 if symbols[at] in seen:
@@ -66,7 +66,10 @@ def test_followers_share_one():
     runs = np.array([sum(int(x) << 9 * (ORDER - i) for i, x in enumerate(c)) + s for c in contexts for s in range(SYMBOLS)], np.uint64)
     counts = rng.integers(0, 5, len(runs)) * (rng.random(len(runs)) < 0.1)
     counts[2 * SYMBOLS : 3 * SYMBOLS] = 0
-    assert (10 ** run_scores(runs, counts)).reshape(4, -1).sum(axis=1) == pytest.approx(np.ones(4))
+    pairs = np.zeros((SYMBOLS, SYMBOLS))
+    np.add.at(pairs, ((runs >> np.uint64(9) & np.uint64(511)).astype(int), (runs & np.uint64(511)).astype(int)), counts)
+    pairs[7, 100:140] = 3  # another context, whose followers are seen only there
+    assert (10 ** run_scores(runs, counts, pairs)).reshape(4, -1).sum(axis=1) == pytest.approx(np.ones(4))
 
 
 def test_no_training_texts(spark):
