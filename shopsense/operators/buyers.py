@@ -27,7 +27,7 @@ def month_starts(cutoff: date, months: int) -> list[date]:
     return [date((first + i) // 12, (first + i) % 12 + 1, 1) for i in range(months)]
 
 
-def _before_each(rows: DataFrame, time: str, starts: list[date]) -> DataFrame:
+def before_each(rows: DataFrame, time: str, starts: list[date]) -> DataFrame:
     """Each row once for every month start after it, with the days in between."""
     start = F.explode(F.filter(F.array(*map(F.lit, starts)), lambda s: F.col(time) < s.cast("timestamp")))
     return rows.withColumn("start", start).withColumn("ago", F.datediff("start", time))
@@ -41,10 +41,10 @@ def features_at(orders: DataFrame, actions: DataFrame, members: DataFrame, start
     """
     log = lambda c: F.log1p(c.cast("double"))
     counts = lambda name: [log(F.count_if(F.col("ago") <= days)).alias(f"{name}_{days}") for days in SPANS]
-    bought = _before_each(orders, "o_date", starts).groupBy("user_id", "start").agg(
+    bought = before_each(orders, "o_date", starts).groupBy("user_id", "start").agg(
         *counts("orders"), log(F.count("*")).alias("orders"), log(F.min("ago")).alias("last_order"), log(F.max("ago")).alias("first_order"),
         log(F.sum("o_sku_num")).alias("units"))
-    looked = _before_each(actions, "a_date", starts).groupBy("user_id", "start").agg(*counts("actions"), log(F.count("*")).alias("actions"))
+    looked = before_each(actions, "a_date", starts).groupBy("user_id", "start").agg(*counts("actions"), log(F.count("*")).alias("actions"))
     age = F.regexp_extract(F.coalesce("age", F.lit("")), r"^(\d+)", 1).try_cast("double")
     known = members.groupBy("user_id").agg(F.max(age).alias("age"), F.max("user_lv_cd").cast("double").alias("grade"), F.max((F.col("sex") == 1).cast("double")).alias("sex"))
     return bought.join(looked, ["user_id", "start"], "left").join(known, "user_id", "left").fillna(0.0)

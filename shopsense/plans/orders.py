@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsense.operators import buyers, profiling, sequences
+from shopsense.operators import buyers, profiling, sequences, suggestions
 from shopsense.operators.joins import broadcast_if_small
 from shopsense.session import use_utc, work_path
 from shopsense.sinks.delimited import write_delimited
@@ -143,3 +143,10 @@ def next_month_buyers(spark: SparkSession, folder: str, cutoff: date = date(2026
     use_utc(spark)
     tables = (read_table(spark, folder, t) for t in ("order_log", "user_actions", "member_profiles"))
     return buyers.score_buyers(*tables, cutoff, months)
+
+
+def next_month_products(spark: SparkSession, folder: str, cutoff: date = date(2026, 3, 1), months: int = 4) -> DataFrame:
+    """The ten products that each customer is likeliest to order in the month from ``cutoff`` on."""
+    use_utc(spark)
+    tables = (read_table(spark, folder, t) for t in ("order_log", "user_actions", "sku_catalog"))
+    return suggestions.suggest_products(*tables, cutoff, months)
