@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,6 +137,21 @@ def fit_and_predict(train: DataFrame, score: DataFrame, tuned: Tuned, seed: int
     return model.transform(_sliced(score, tuned.columns, "vid")).select("vid", F.col("prediction").alias(label))
 
 
+def scoring_stages(train: DataFrame, tuned: Tuned, seed: int = SEED) -> list:
+    """Fitted pipeline stages that add a column named like the target with its prediction from ``features``.
+
+    Without a column to split by, everybody is given the mean, or null if nobody has the target.
+    """
+    label = tuned.target
+    rows = train.where(F.col(label).isNotNull())
+    if not tuned.columns:
+        mean = rows.agg(F.avg(label)).first()[0]
+        return [SQLTransformer(statement=f"SELECT *, CAST({'NULL' if mean is None else repr(mean)} AS DOUBLE) AS {label} FROM __THIS__")]
+    model = _boosted(label, tuned.best_iter, tuned.best_depth, seed).fit(_gathered(_sliced(rows, tuned.columns, label)))
+    few = f"few_{label}"
+    return [VectorSlicer(inputCol="features", outputCol=few, indices=tuned.columns), model.setFeaturesCol(few).setPredictionCol(label)]
+
+
 def predict_all(train: DataFrame, score: DataFrame, tuned: list[Tuned], seed: int = SEED) -> DataFrame:
     """One row per person of ``score`` with a prediction of every tuned target."""
     with ThreadPoolExecutor(len(tuned)) as pool:

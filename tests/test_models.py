@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from shopsense.operators import models
 
 
-@pytest.fixture(scope="module")
-def persons(spark):
+def made_persons(spark):
     """Column 2 drives ``a``; 0 is constant, 1 is filled for one person; ``b`` is always 7, ``c`` mostly unknown."""
     rng = random.Random(3)
     rows = []
@@ -21,6 +20,11 @@ def persons(spark):
     return spark.createDataFrame(rows, ["vid", "features", "a", "b", "c"]).cache()
 
 
+@pytest.fixture(scope="module")
+def persons(spark):
+    return made_persons(spark)
+
+
 def test_columns_that_go_with_the_target(persons):
     known = persons.where("a is not null")
     assert models.closest_columns(known, "a", most=1) == [2]
