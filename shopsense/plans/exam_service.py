@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsense.functions.cleaning import clean_cell
+from shopsense.functions.cleaning import clean_cell, is_decimal
 from shopsense.operators import features, models
 from shopsense.plans.exams import Exams, _materialise, _role_lists
 
@@ -49,12 +49,15 @@ def values_of_lists(arrivals: DataFrame, items: list[str]) -> DataFrame:
 def score_arrivals(arrivals: DataFrame, store: str) -> DataFrame:
     """Predict the five targets for ``arrivals(vid, records)``, a table or a stream with one row per person.
 
-    Nothing is trained, and every row is scored by itself. Items that the stored models don't know are ignored.
+    Nothing is trained, and every row is scored by itself. Items that the stored models don't know are ignored,
+    and text in an item that held only numbers in training, 'NaN' included, counts as missing.
     """
     spark = arrivals.sparkSession
     items = {role: [] for role in ROLES}
     for item, role in spark.read.parquet(f"{store}/items").orderBy("table_id").collect():  # metadata: one row an item
         items[role].append(item)
     wide = values_of_lists(arrivals, [i for role in ROLES for i in items[role]])
+    numbers = {i: F.when(is_decimal(F.col(f"`{i}`")), F.col(f"`{i}`")) for i in items["numerical"]}
+    wide = wide.withColumns(numbers) if numbers else wide
     scored = PipelineModel.load(f"{store}/models").transform(features.model_input(wide, *items.values()))
     return scored.select("vid", *models.TARGETS)

@@ -40,4 +40,5 @@ def test_scores_of_a_person_ignore_others(spark, data_root, tmp_path):
     assert all(together[r.vid] == r for r in score_arrivals(one, store).collect())
     odd = one.select(F.lit("new").alias("vid"), F.expr("array(named_struct('table_id', 'never seen', 'field_results', 'x'))").alias("records"))
     empty = odd.select(F.lit("none").alias("vid"), F.slice("records", 1, 0).alias("records"))
-    assert {r.vid for r in score_arrivals(odd.union(empty), store).collect()} == {"new", "none"}
+    unreadable = one.select(F.lit("text").alias("vid"), F.transform("records", lambda r: r.withField("field_results", F.lit("NaN"))).alias("records"))
+    assert {r.vid for r in score_arrivals(odd.union(empty).union(unreadable), store).collect()} == {"new", "none", "text"}
