@@ -8,6 +8,7 @@ fingerprints; only windows with a common one are compared as a whole.
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,14 @@ def _both(keys: np.ndarray, notes: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def _items(keys: np.ndarray, notes: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """For each key how many items hold it, then their ids."""
+    """For each key how many items hold it, then their ids. A bucket may hold no item's key at all."""
     out = np.empty(len(keys), object)
     out[:] = [bytes(8)] * len(keys)
     real = notes != NO_ITEM
     order = np.lexsort((notes[real], group[real]))
     owner, ids = group[real][order], notes[real][order]
-    cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else []
-    for a, b in zip(cuts, [*cuts[1:], len(owner)], strict=True):
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if len(owner) else []
+    for a, b in pairwise(cuts):
         found = np.unique(ids[a:b])
         out[owner[a]] = np.concatenate([[len(found)], found]).tobytes()
     return out

@@ -112,6 +112,16 @@ def test_contamination_equals_brute_force(spark):
     assert found.where("not contaminated and kept_text <> ''").count() > 0
 
 
+def test_few_items_among_many_chunks(spark):
+    """Documents share nine words with an item, so most buckets hold only windows that no item has."""
+    shared = "one two three four five six seven eight nine"
+    made = [(i, f"{shared} w{i} x{i} y{i}") for i in range(60)]
+    texts = [made[3][1]]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = find_contamination(frame(spark, made), benchmark, chunk_bytes=20)
+    assert sorted((tuple(r)[:6] for r in found.collect()), key=key) == sorted(contamination_by_force(made, enumerate(texts), 10), key=key)
+
+
 @pytest.mark.parametrize("job", [remove_repeated_passages, remove_repeated_lines, lambda d: find_contamination(d, d.select(d.doc_id.alias("item_id"), "text"))])
 def test_empty_tables(spark, job):
     assert job(frame(spark, [])).collect() == []
