@@ -72,7 +72,11 @@ def passages(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray,
 
 def word_odds(words: np.ndarray, document: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each hash, how much the odds of label 1 grow (as a logarithm) when a document has the word."""
-    pairs = np.unique(document[words >> WORD_BITS] << WORD_BITS | words & ((1 << WORD_BITS) - 1))
+    pairs = document[words >> WORD_BITS]
+    pairs <<= WORD_BITS
+    pairs |= words & ((1 << WORD_BITS) - 1)
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     owner, word = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
     share = (y.sum() + 1) / (len(y) + 2)
     have, good = np.bincount(word, minlength=1 << WORD_BITS), np.bincount(word, y[owner], 1 << WORD_BITS)
@@ -107,30 +111,36 @@ class AttentionModel:
             says[half == own] = evidence(others, words, len(x))[half == own]
         x = np.hstack([x, says])
         self.mean, self.scale = (x.mean(axis=0), x.std(axis=0) + 0.05) if len(x) else (np.zeros(FEATURES), np.ones(FEATURES))
+        z = self._scaled(x)
         shapes = {"w": (FEATURES, WIDTH), "b": (WIDTH,), "v": (WIDTH, WIDTH), "u": (WIDTH, WIDTH), "a": (WIDTH,), "c": (WIDTH,), "d": (1,)}
         self.p = {k: rng.normal(0, 0.3 / np.sqrt(s[0]) if len(s) > 1 else 0.1, s) for k, s in shapes.items()}
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, STEPS + 1 if len(y) else 1):
-            for k, slope in self._slopes(x, bounds, y).items():
+            for k, slope in self._slopes(z, bounds, y).items():
                 slope = slope + 1e-4 * self.p[k]
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.99 * second[k] + 0.01 * slope**2
                 self.p[k] -= 0.02 * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
 
-    def _forward(self, x: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _scaled(self, x: np.ndarray) -> np.ndarray:
+        """Features on one scale. They take the place of ``x``, which may be most of the memory in use."""
+        x -= self.mean
+        x /= self.scale
+        return np.clip(x, -5, 5, out=x)
+
+    def _forward(self, z: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         p, start, n = self.p, bounds[:-1], np.diff(bounds)
-        z = np.clip((x - self.mean) / self.scale, -5, 5)
         h = np.tanh(z @ p["w"] + p["b"])
         t, g = np.tanh(h @ p["v"]), _sigmoid(h @ p["u"])
         e = (t * g) @ p["a"]
         e = np.exp(e - np.repeat(np.maximum.reduceat(e, start), n))
         weight = e / np.repeat(np.add.reduceat(e, start), n)
         bag = np.add.reduceat(h * weight[:, None], start)
-        return z, h, t, g, weight, bag, _sigmoid(bag @ p["c"] + p["d"][0])
+        return h, t, g, weight, bag, _sigmoid(bag @ p["c"] + p["d"][0])
 
-    def _slopes(self, x: np.ndarray, bounds: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    def _slopes(self, z: np.ndarray, bounds: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         p, start, n = self.p, bounds[:-1], np.diff(bounds)
-        z, h, t, g, weight, bag, score = self._forward(x, bounds)
+        h, t, g, weight, bag, score = self._forward(z, bounds)
         error = (score - y) / len(y)
         to_bag = np.repeat(error[:, None] * p["c"], n, axis=0)
         gain = (h * to_bag).sum(axis=1)
@@ -142,7 +152,7 @@ class AttentionModel:
 
     def predict(self, x: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each document."""
-        return self._forward(np.hstack([x, evidence(self.odds, words, len(x))]), bounds)[-1] if len(bounds) > 1 else np.zeros(0)
+        return self._forward(self._scaled(np.hstack([x, evidence(self.odds, words, len(x))])), bounds)[-1] if len(bounds) > 1 else np.zeros(0)
 
 
 def _described(batches):
@@ -168,12 +178,17 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
     total = rows.agg(F.sum(size)).first()[0] or 0
     if total > SAMPLE_BYTES:
         rows = rows.where(sampled(share * SAMPLE_BYTES / total))
-    rows = rows.mapInArrow(_described, "doc_id long, label double, x binary, words binary").orderBy("doc_id", "x").limit(2 * sample_documents).toPandas()
-    bags = [np.frombuffer(x, np.float32).reshape(-1, PLAIN) for x in rows["x"]]
-    x = np.concatenate(bags).astype(float) if bags else np.zeros((0, PLAIN))
+    rows = rows.mapInArrow(_described, "doc_id long, label double, x binary, words binary").orderBy("doc_id", "x").limit(2 * sample_documents)
+    return AttentionModel(*_bags(rows.toArrow()))
+
+
+def _bags(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Passages, where those of each document begin, their words, and the labels."""
+    bags = [np.frombuffer(x.as_buffer(), np.float32).reshape(-1, PLAIN) for x in rows["x"]]
     bounds = np.append(0, np.cumsum([len(b) for b in bags], dtype=int))
-    words = [np.frombuffer(w, np.int64) + (k << WORD_BITS) for w, k in zip(rows["words"], bounds[:-1].tolist(), strict=True)]
-    return AttentionModel(x, bounds, np.concatenate(words) if words else np.zeros(0, np.int64), rows["label"].to_numpy(float))
+    words = [np.frombuffer(w.as_buffer(), np.int64) + (k << WORD_BITS) for w, k in zip(rows["words"], bounds[:-1].tolist(), strict=True)]
+    join = lambda parts, empty: np.concatenate(parts) if parts else empty
+    return join(bags, np.zeros((0, PLAIN), np.float32)), bounds, join(words, np.zeros(0, np.int64)), rows["label"].to_numpy()
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
