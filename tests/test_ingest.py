@@ -38,3 +38,15 @@ def test_dedup_flatten_and_quarantine(spark):
     assert reasons == [(1, "bad_mac"), (1, "bad_rssi"), (1, "bad_rssi"), (3, "bad_time")]
     groups = ingest.delivery_groups(reports).where("copies > 1").collect()
     assert [(g.first_seq, g.copies) for g in groups] == [(1, 2)]
+
+
+def test_only_reports_with_copies_are_compared_whole(spark):
+    data = [_el("f4:5c:89:00:00:01")]
+    clock = "Wed Oct  1 13:07:00 2025"
+    rows = [_report(3, ARRIVED, clock, data), _report(1, ARRIVED, clock, data), _report(2, ARRIVED, clock, data, None),
+            _report(4, ARRIVED, clock, None), _report(5, ARRIVED, None, None), _report(6, ARRIVED, None, None)]
+    reports = spark.createDataFrame(rows, STORED_REPORT)
+    single, repeated = ingest.split_by_repeats(reports)
+    assert sorted(r.ingest_seq for r in single.collect()) == [2, 4]
+    assert sorted(r.ingest_seq for r in repeated.collect()) == [1, 3, 5, 6]
+    assert sorted(r.ingest_seq for r in ingest.first_deliveries(reports).collect()) == [1, 2, 4, 5]
