@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsense.functions.probe import normalize_probe
-from shopsense.operators.ingest import delivery_groups, report_time
+from shopsense.operators.ingest import delivery_groups, report_time, split_by_repeats
 from shopsense.operators.joins import broadcast_if_small
 from shopsense.sources.probe_reports import REPORT_COLUMNS
 
@@ -24,8 +24,10 @@ def quality_profile(reports: DataFrame, elements: DataFrame, sites: DataFrame) -
     ``report_elements`` gives them; a repeat is any report that is not the
     first delivery of its group.
     """
-    firsts = reports.groupBy(*REPORT_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq")).select("ingest_seq")
-    flagged = (reports.join(firsts.withColumn("is_first", F.lit(True)), "ingest_seq", "left")
+    single, repeated = split_by_repeats(reports)
+    firsts = repeated.groupBy(*REPORT_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq")).select("ingest_seq")
+    flagged = (repeated.join(firsts.withColumn("is_first", F.lit(True)), "ingest_seq", "left")
+               .unionByName(single.withColumn("is_first", F.lit(True)))
                .select("ingest_seq", normalize_probe("mmac").alias("mmac"),
                        F.to_date("ingest_ts").alias("date"),
                        F.coalesce("is_first", F.lit(False)).alias("is_first"),
