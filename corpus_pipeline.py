@@ -9,7 +9,7 @@ from shopsense.llm.components import stored
 from shopsense.llm.decontamination import find_contamination
 from shopsense.llm.jaccard_join import join_similar
 from shopsense.llm.line_dedup import remove_repeated_lines
-from shopsense.llm.passage_quality import add_score, score_quality, train
+from shopsense.llm.passage_quality import add_scores, train
 from shopsense.llm.queries import GOOD
 from shopsense.llm.source_mixing import mix_sources
 from shopsense.sources.tables import read_table
@@ -31,9 +31,8 @@ def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that one classifier takes for poor or another for toxic."""
     labels = read_table(spark, sf_dir, "labels")
-    toxic = train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
-    good = score_quality(docs, labels.select("doc_id", F.col("quality").alias("label"))).where(F.col("score") >= GOOD)
-    return add_score(good, toxic).where(F.col("score") < TOXIC).select(*docs.columns)
+    models = {f"_{name}": train(docs, labels.select("doc_id", F.col(name).alias("label"))) for name in ("toxic", "quality")}
+    return add_scores(docs, models).where((F.col("_quality") >= GOOD) & (F.col("_toxic") < TOXIC)).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

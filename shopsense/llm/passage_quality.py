@@ -76,10 +76,12 @@ def word_odds(words: np.ndarray, document: np.ndarray, y: np.ndarray) -> np.ndar
     pairs <<= WORD_BITS
     pairs |= words & ((1 << WORD_BITS) - 1)
     pairs.sort()
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    owner, word = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
+    if len(pairs):
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+    word = pairs & ((1 << WORD_BITS) - 1)
+    pairs >>= WORD_BITS  # now the document of each word
     share = (y.sum() + 1) / (len(y) + 2)
-    have, good = np.bincount(word, minlength=1 << WORD_BITS), np.bincount(word, y[owner], 1 << WORD_BITS)
+    have, good = np.bincount(word, minlength=1 << WORD_BITS), np.bincount(word, y[pairs], 1 << WORD_BITS)
     return np.log((good + PRIOR * share) / share * (1 - share) / (have - good + PRIOR * (1 - share))).astype(np.float32)
 
 
@@ -198,15 +200,21 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
     repeated id counts with its largest label. A null or empty text is one empty passage. Without any
     labels the score carries no information. A column ``score`` of ``documents`` is replaced.
     """
-    return add_score(documents, train(documents, labels, sample_documents))
+    return add_scores(documents, {"score": train(documents, labels, sample_documents)})
 
 
-def add_score(documents: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add ``score`` to each row of ``documents``: the chance of label 1 that a trained model gives its text."""
-    rows = documents.drop("score")
+def add_scores(documents: DataFrame, models: dict[str, AttentionModel]) -> DataFrame:
+    """Add to each row of ``documents`` the chance of label 1 that each trained model gives its text, by column name.
+
+    All models read the same passages, so each text is taken apart once.
+    """
+    rows = documents.drop(*models)
 
     def score(batches):
         for batch in pieces(batches):
-            yield batch.append_column("score", pa.array(model.predict(*passages(batch["text"])), pa.float64()))
+            found = passages(batch["text"])
+            for name, model in models.items():
+                batch = batch.append_column(name, pa.array(model.predict(*found), pa.float64()))
+            yield batch
 
-    return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)
+    return rows.mapInArrow(score, rows.withColumns({name: F.lit(0.0) for name in models}).schema)

@@ -39,6 +39,8 @@ def test_toxic_documents_go(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = corpus_pipeline.drop_low_quality(spark, spark.createDataFrame(made, "doc_id long, text string"), str(tmp_path))
     assert {r.doc_id for r in kept.collect() if r.doc_id >= 400} == {i for i in range(400, 500) if i % 6}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # both models read a text at once, so a task needs one Python process
 
 
 def test_copies_leave_no_empty_documents(spark):
