@@ -67,6 +67,9 @@ def test_unreadable_elements_are_counted_under_their_first_reason(spark, tmp_pat
     assert [tuple(r) for r in sightings.collect()] == [(1, "aa", "f4:5c:89:ab:cd:ef", datetime(2025, 10, 1, 13, 7), -5, None)]
     assert {tuple(r) for r in analysis.quarantine_counts(quarantine).collect()} == {
         ("aa", date(2025, 10, 2), "bad_mac", 2), (None, date(2025, 10, 3), "bad_time", 1)}
+    stored = spark.read.parquet(*sightings.inputFiles()).where("reason is null")
+    assert stored.count() == 1 and stored.where("el is not null").isEmpty()  # a valid element isn't stored twice
+    assert {r.element and r.element.mac for r in quarantine.collect()} == {"unknown", None}
 
 
 def test_an_empty_folder_of_lines_has_no_sightings(spark, tmp_path):
