@@ -31,6 +31,13 @@ def test_mac_forms(spark):
     assert got == ["f4:5c:89:ab:cd:ef"] * 4 + [None, None, None]
 
 
+def test_mac_is_exactly_twelve_digits(spark):
+    forms = ["f45c89abcdef\n", " f45c89abcdef", "f45c89abcde", "f45c89abcdef0", "f45c89abcdeg", "f45c89abcdeé", ""]
+    got = [r[0] for r in spark.createDataFrame([(f,) for f in forms], "m string")
+           .select(normalize_mac(F.col("m"))).collect()]
+    assert got == [None] * len(forms)
+
+
 def test_probe_clock(spark):
     texts = ["Wed Oct  1 13:07:00 2025", "Wed Oct 1 13:07:00 2025", "", "--", "2025-13-45 99:99",
              "Mon Jan 0 00:00:00 0000", None]
