@@ -30,6 +30,16 @@ def test_days_in_any_order_and_repeated_equal_the_whole(spark, data_root):
     assert same(log, spark.read.parquet(f"{path}-visits"))
 
 
+def test_sightings_are_stored_where_they_are_read_unless_days_are_wanted(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plain, by_date = Footfall(spark, folder), Footfall(spark, folder)
+    plain.store_sightings()
+    by_date.store_sightings(by_date=True)
+    assert not any("/date=" in f for f in plain.sightings.inputFiles())
+    assert all("/date=" in f for f in by_date.sightings.inputFiles())
+    assert same(plain.sightings, by_date.sightings)
+
+
 def test_retention_counts_a_visitor_once_a_month_and_again_after_a_gap(spark):
     starts = [("a", 1, 5), ("a", 1, 9), ("a", 3, 1), ("b", 1, 31), ("c", 2, 1)]
     visits = spark.createDataFrame([(1, m, datetime(2026, month, day)) for m, month, day in starts], "shop_id long, mac string, visit_start timestamp")
