@@ -87,6 +87,9 @@ def test_merged_runs_keep_every_state(spark, monkeypatch):
     for run, expected in states.items():
         assert {r.k: r.v for r in again.latest_keys(["k"], run).collect()} == expected
     assert {r.k for r in again.latest_keys(["k"], None, [1]).collect()} == {1, 3, 5, 7}
+    some = spark.createDataFrame([(3,), (4,), (9,)], "k long")
+    assert {r.k: r.v for r in again.latest_keys(["k"], 4, only=some).collect()} == {k: states[4][k] for k in (3, 4)}
+    assert again.holds(1, [1]) and not again.holds(0, [1]) and not again.holds(6, [2])
 
 
 def test_monthly_profiles(spark):
