@@ -22,7 +22,9 @@ def purge_old_devices(spark: SparkSession, folder: str) -> DataFrame:
     sightings = without_devices(ff.sightings, old)
     write_table(sightings, f"{base}/sightings")
     ff.sightings = read_back(spark, f"{base}/sightings", sightings.columns, sightings.schema)
-    write_table(ff.numbered_visits, f"{base}/visits")
+    visits = ff.numbered_visits
+    write_table(visits, f"{base}/visits")
+    ff.numbered_visits = read_back(spark, f"{base}/visits", visits.columns, visits.schema)
     write_table(ff.profiles, f"{base}/profiles")
     reports = purged_reports(ff.reports, old)
     write_table(reports, f"{base}/reports")

@@ -1,8 +1,11 @@
 """Old devices leave made-up reports; everything else stays."""
 
 import datetime as dt
+import os
 
 from shopsense.operators.privacy import old_devices, purged_reports, without_devices
+from shopsense.plans import privacy
+from shopsense.sinks.tables import write_table
 
 END = dt.datetime(2026, 3, 1)
 OLD, EDGE, NEW = "02:00:00:00:00:01", "02:00:00:00:00:02", "02:00:00:00:00:03"
@@ -21,3 +24,15 @@ def test_old_devices_go(spark):
         1: ["2", "3", "4"], 2: [], 3: ["6"], 4: None, 5: ["7", None], 6: []}
     assert old_devices(left).count() == 0
     assert [r.mac for r in without_devices(spark.createDataFrame([(OLD,), (NEW,)], "mac string"), old).collect()] == [NEW]
+
+
+def test_profiles_are_built_from_the_stored_visits(spark, data_root, monkeypatch):
+    read = {}
+
+    def write(rows, path):
+        read[path.rsplit("/", 1)[-1]] = rows.inputFiles()
+        write_table(rows, path)
+
+    monkeypatch.setattr(privacy, "write_table", write)
+    privacy.purge_old_devices(spark, os.path.join(data_root, "sf0.001"))
+    assert any("/visits/" in f for f in read["profiles"]) and not any("/sightings/" in f for f in read["profiles"])
