owner_report_export: the finished list is stored once for the files and the result

Symptom: the job that writes each owner's shop list went through all probe reports twice, once for the CSV files and once more for the rows it returns.
Evidence: over 607,686 reports the job read 6,691,369 rows, shuffled 481 MB and took 2,682 CPU seconds a GB; its three largest stages appeared twice.
Fix: the list, one row per shop, is written to a table first. The CSV files and the returned rows are both read from there.
Effect: at 1 GB of input CPU 3537 -> 2005 s, shuffle 5.37 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 4.63 GB, longest task 66 -> 64 s, peak JVM execution memory of a task 1024 -> 1024 MB; at 6 GB of input CPU 21740 -> 9869 s, shuffle 32.28 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 51.11 -> 27.76 GB, longest task 88 -> 75 s, peak JVM execution memory of a task 684 -> 684 MB; with hot keys, at 1 GB of input CPU 4302 -> 2003 s, shuffle 5.89 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 4.63 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 1024 -> 1024 MB.

@@ -12,6 +12,7 @@ from shopsense.operators.ranks import with_places
 from shopsense.plans.footfall import Footfall
 from shopsense.session import checkpoint_root, work_path
 from shopsense.sinks.reports import export_report
+from shopsense.sinks.tables import read_back, write_table
 
 REPORT_OWNER = "owner_000"
 SCOPE_OWNERS = ["owner_000", "owner_001", "owner_007"]
@@ -141,7 +142,10 @@ def rate_text(rate: str) -> Column:
 
 
 def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every owner's shop list with visitor figures, written as one CSV folder per owner."""
+    """Every owner's shop list with visitor figures, written as one CSV folder per owner.
+
+    The finished list has a row per shop. It is stored once, and both the CSV files and the result are read from there.
+    """
     ff = Footfall(spark, folder)
     shops = ff.table("shops").where(F.col("shop_owner").isNotNull())
     card = reports.shop_scorecard(ff.flow, ff.visits, shops)
@@ -156,8 +160,10 @@ def owner_report_export(spark: SparkSession, folder: str) -> DataFrame:
         F.col("visits").cast("string").alias("visits"),
         rate_text("entry_rate").alias("entry_rate"))
     path = work_path(spark, "owner-reports")
-    export_report(text, OWNER_REPORT_HEADERS, path, partition_by=["owner"])
-    return text
+    write_table(text, f"{path}-rows")
+    stored = read_back(spark, f"{path}-rows", text.columns, text.schema)
+    export_report(stored, OWNER_REPORT_HEADERS, path, partition_by=["owner"])
+    return stored
 
 
 def shop_ranking(spark: SparkSession, folder: str) -> DataFrame:
