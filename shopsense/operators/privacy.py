@@ -23,11 +23,11 @@ def purged_reports(reports: DataFrame, old: DataFrame) -> DataFrame:
     """The reports without the elements of old devices; the others keep their order and values.
 
     Only reports that name an old device are changed. Null data stays null, and elements without a valid address stay.
-    ``ingest_seq`` is unique.
+    ``ingest_seq`` is unique. Old addresses are kept as the report spells them, so that none has to be parsed again.
     """
-    named = reports.select("ingest_seq", F.explode("data").alias("el")).select("ingest_seq", normalize_mac(F.col("el.mac")).alias("mac"))
-    touched = named.join(broadcast_if_small(old), "mac", "left_semi").groupBy("ingest_seq").agg(F.collect_set("mac").alias("_old"))
-    stays = F.filter("data", lambda el: ~F.coalesce(F.array_contains("_old", normalize_mac(el["mac"])), F.lit(False)))
+    named = reports.select("ingest_seq", F.explode("data.mac").alias("spelled")).withColumn("mac", normalize_mac(F.col("spelled")))
+    touched = named.join(broadcast_if_small(old), "mac", "left_semi").groupBy("ingest_seq").agg(F.collect_set("spelled").alias("_old"))
+    stays = F.filter("data", lambda el: ~F.coalesce(F.array_contains("_old", el["mac"]), F.lit(False)))
     return (reports.join(touched, "ingest_seq", "left")
             .withColumn("data", F.when(F.col("_old").isNull(), F.col("data")).otherwise(stays)).select(*reports.columns))
 

@@ -26,6 +26,19 @@ def test_old_devices_go(spark):
     assert [r.mac for r in without_devices(spark.createDataFrame([(OLD,), (NEW,)], "mac string"), old).collect()] == [NEW]
 
 
+def test_addresses_are_not_parsed_again_to_be_removed(spark):
+    """One report spells the old device in three ways. Two reports share a number, one has none."""
+    spellings = [OLD, OLD.replace(":", "-"), OLD.replace(":", "").upper(), NEW, " ", None]
+    made = [(1, [(s, str(i)) for i, s in enumerate(spellings)]), (2, [(OLD, "a"), (NEW, "b")]), (2, [(OLD.upper(), "c"), None]), (None, [(OLD, "d")]), (3, None)]
+    reports = spark.createDataFrame(made, "ingest_seq long, data array<struct<mac:string,rssi:string>>")
+    left = purged_reports(reports, spark.createDataFrame([(OLD,)], "mac string"))
+    assert sorted(((r.ingest_seq, r.data and [el and el.rssi for el in r.data]) for r in left.collect()), key=str) == [
+        (1, ["3", "4", "5"]), (2, ["b"]), (2, [None]), (3, None), (None, ["d"])]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    [removal] = [line for line in plan.splitlines() if "lambdafunction" in line]
+    assert "unhex" in plan and "unhex" not in removal
+
+
 def test_profiles_are_built_from_the_stored_visits(spark, data_root, monkeypatch):
     read = {}
 
